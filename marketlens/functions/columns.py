@@ -64,14 +64,18 @@ def ratio_text(num, den, digits: int = 4) -> Column:
     return F.when(d != 0, text)
 
 
-def ratio_rounded(num, den, digits: int = 4) -> Column:
-    """``round(num / den, digits)`` of two integers as a double, rounded half away
-    from zero on the exact quotient. NULL when either side is NULL or den is 0."""
+def ratio_rounded(num, den, digits: int = 4, then_divide_by: int = 1) -> Column:
+    """``round(num / den, digits) / then_divide_by`` of two integers as a double.
+
+    The exact quotient is rounded half away from zero; the result is the
+    double nearest the rounded decimal (divided by ``then_divide_by``). NULL
+    when either side is NULL or ``den`` is 0.
+    """
     n, d = _c(num).cast("bigint"), _c(den).cast("bigint")
     scale = 10**digits
     units = _rounded_units(n, d, scale)
     signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
-    return F.when(d != 0, signed.cast("double") / float(scale))
+    return F.when(d != 0, signed.cast("double") / float(scale * then_divide_by))
 
 
 def date_parse(col, pattern: str) -> Column:

@@ -63,24 +63,25 @@ def unnest_array(df: DataFrame, col: str, alias: str) -> DataFrame:
 
 def agg_subtotals(
     df: DataFrame,
-    group: str,
+    group: str | Sequence[str],
     detail: str,
     measure: Column,
     label: str = "SUBTOTAL",
     subtotal_flag: str = "is_subtotal",
 ) -> DataFrame:
-    """Detail rows per ``(group, detail)`` plus one recounted subtotal per ``group``.
+    """Detail rows per ``(group..., detail)`` plus one recounted subtotal per group.
 
     One scan feeds both levels through grouping sets; ``grouping(detail)``
     tells a subtotal from a detail row whose ``detail`` value is NULL. There
-    is no grand total.
+    is no grand total. The measure column is named ``_measure``.
     """
-    out = df.groupingSets([[group, detail], [group]], group, detail).agg(
+    groups = [group] if isinstance(group, str) else list(group)
+    out = df.groupingSets([[*groups, detail], groups], *groups, detail).agg(
         measure.alias("_measure"), F.grouping(detail).alias("_level")
     )
     is_sub = F.col("_level") == 1
     return out.select(
-        F.col(group),
+        *[F.col(g) for g in groups],
         F.when(is_sub, F.lit(label)).otherwise(F.col(detail)).alias(detail),
         is_sub.alias(subtotal_flag),
         F.col("_measure"),
