@@ -1,2 +1,2 @@
 """Jobs: each module holds DataFrame transformations, runners over a folder of
-input tables, and the reference SQL the tests compare the jobs with."""
+input tables, and DuckDB SQL that states each result for the tests."""

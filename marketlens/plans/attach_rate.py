@@ -18,7 +18,7 @@ from marketlens.sources.tables import scan_table, scan_time_range
 INDEXED_FEED = 50461
 REPORT_DAY_START = "2023-08-21 00:00:00"
 REPORT_DAY_END = "2023-08-22 00:00:00"  # exclusive
-# Countries of the segment report, as listed by the reference, in its order.
+# Countries of the segment report, in report order.
 SEGMENT_COUNTRIES = (
     "US", "CA", "DE", "FR", "GB", "NL", "AU", "MX", "ES", "BR", "IT", "IE", "BE", "CH", "SE", "PL", "SG", "IN", "JP",
 )

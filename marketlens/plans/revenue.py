@@ -3,8 +3,9 @@ occupation and country, plus approximate variants for very large tables.
 
 A job's daily revenue goes in full to each of its occupations, so occupations
 do not add up to a total. One aggregate over one scan computes both the sum
-and the distinct job count (the reference computed them in two scans and
-joined them back; the filters remove NULL keys, so one pass is equivalent).
+and the distinct job count; aggregating them separately and joining the two
+back on the keys would scan the table twice for the same result, as the
+filters leave no NULL keys.
 """
 
 from __future__ import annotations
@@ -54,16 +55,18 @@ def revenue_per_job(daily: DataFrame, start: str | None = None, end: str | None
     )
 
 
-def approx_weekly_job_count(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per week, occupation and country: a HyperLogLog++ estimate of distinct jobs.
+def approx_weekly_job_count(daily: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per week, occupation and country: an estimate of distinct non-NULL jobs.
 
-    The sketch keeps a fixed-size register set per group, so memory does not
-    grow with the number of jobs; ``rsd`` is its relative standard deviation.
+    A DataSketches HLL sketch per group is exact while the group is small and
+    then keeps a fixed 2^lg_k-register state (relative standard error about
+    0.8% at 14), so memory does not grow with the number of jobs.
     """
+    sketch = F.hll_sketch_agg("job_hash", lg_k)
     return (
         revenue_by_occupation(daily)
         .groupBy("week", "occupation", "country")
-        .agg(F.approx_count_distinct("job_hash", rsd).alias("est_jobs"))
+        .agg(F.hll_sketch_estimate(sketch).alias("est_jobs"))
     )
 
 

@@ -430,7 +430,7 @@ def run_orphan_order_items(spark: SparkSession, source: str) -> DataFrame:
     return materialize_table(found, f"{job_dir(spark, 'quarantine', source)}/orphan_order_items")
 
 
-# --- reference SQL (DuckDB) used to test the jobs above --------------------------
+# --- DuckDB SQL stating each result independently; the tests compare with it ---
 
 STAGED_CUSTOMERS_SQL = """
 SELECT customer_id, first_name, last_name, first_name || ' ' || last_name AS customer_name,

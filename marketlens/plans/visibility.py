@@ -296,7 +296,7 @@ def run_partner_visibility_daily(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- DuckDB SQL stating each result independently; the tests compare with it ---
 
 
 def _no_null_elements(col: str) -> str:
@@ -304,7 +304,7 @@ def _no_null_elements(col: str) -> str:
 
 
 def partner_report_sql(day: str) -> dict[str, str]:
-    """Reference SQL of each step of the partner report for one day."""
+    """DuckDB SQL of each step of the partner report for one day."""
     start, end = _day_bounds(day)
     month_start = epoch_seconds(_month_before(day))
     midnight = epoch_seconds(day)

@@ -80,7 +80,7 @@ def table_path(source: str, name: str) -> str:
 def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one input table from a folder of Parquet files, with its declared schema.
 
-    Tables without a declared schema (shared reference tables) keep the schema
+    Tables without a declared schema (the shared order tables) keep the schema
     stored in the file.
     """
     reader = spark.read

@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, run, sql):
+def test_matches_duckdb_sql(spark, request, which, name, run, sql):
     source = request.getfixturevalue(which)
     assert_same(run(spark, source), sql, source)
 
