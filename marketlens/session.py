@@ -59,11 +59,17 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+RUN_SETTING = "marketlens.run"
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder.
 
     Re-running the job over the same input reuses the folder, so stored
-    tables are replaced and streaming checkpoints resume.
+    tables are replaced and streaming checkpoints resume. The optional
+    session setting ``marketlens.run`` names a separate namespace (for an
+    environment or a fresh run) under the shared folder.
     """
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/marketlens/{job}/{key}"
+    run = spark.conf.get(RUN_SETTING, "default")
+    return f"{work_dir(spark)}/marketlens/{run}/{job}/{key}"
