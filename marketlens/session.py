@@ -8,13 +8,19 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. Times in the inputs are UTC; AQE re-plans joins
+# Settings every job relies on. Times in the inputs are UTC. AQE re-plans joins
 # and partition counts from runtime statistics and splits skewed join partitions.
+# Broadcasts happen only on proven sizes: the planner's estimate-based automatic
+# broadcast is off, AQE may still broadcast a side whose shuffle output it has
+# measured below the adaptive threshold, and jobs broadcast small catalogues
+# explicitly after counting them (operators.relational.join_bounded).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
