@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.quality import Check, quality_report
 from marketlens.operators.relational import join_bounded
 from marketlens.session import job_dir, prepare_session
-from marketlens.sources.sinks import materialize_table
+from marketlens.sources.sinks import materialize_table, materialize_view
 from marketlens.sources.tables import scan_table
 
 ACCEPTED_ORDER_STATUSES = ("completed", "refunded", "cancelled")
@@ -343,9 +343,13 @@ def staged_models(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 def build_customer_marts(spark: SparkSession, source: str, target: str) -> DataFrame:
     """The whole job: stage, model, store both marts (replacing earlier builds)
-    and return the data-quality report over the staged models and stored marts."""
+    and return the data-quality report over the staged models and stored marts.
+
+    Staged models are published as temporary views under their model names;
+    they are not stored, and later steps inline their plans.
+    """
     prepare_session(spark)
-    models = staged_models(spark, source)
+    models = {name: materialize_view(df, name) for name, df in staged_models(spark, source).items()}
     customer_mart = customer_analytics_mart(models["stg_customers"], models["stg_orders"], models["stg_order_items"])
     product_mart = product_performance_mart(models["stg_products"], models["stg_order_items"], models["stg_orders"])
     models["mart_customer_analytics"] = materialize_table(customer_mart, f"{target}/mart_customer_analytics")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import map_literal
+from marketlens.operators.relational import join_bounded
 from marketlens.session import prepare_session
 from marketlens.sources.tables import scan_table
 
@@ -49,6 +50,32 @@ def normalize_spelling(docs: DataFrame, col: str = "summary", keys=("account_id"
     return docs.select(*keys, normalized_text(col, dictionary).alias(col))
 
 
+def normalize_spelling_with_table(docs: DataFrame, dictionary: DataFrame, col: str = "summary",
+                                  keys=("account_id", "date")) -> DataFrame:
+    """The spelling rewrite with a dictionary table (``source``, ``target``) too
+    large to travel as a literal map.
+
+    Tokens are exploded with their positions and left-joined to the
+    dictionary, which is broadcast only after a count shows it is small
+    enough; otherwise the join is shuffled and AQE splits partitions of very
+    frequent tokens. Each document's tokens are then put back in order. A
+    document is one group, so the largest group is one whole text. Row ids
+    are taken right after the scan and each document is built in one
+    aggregation, so repeated rows stay separate rows and NULL texts stay NULL.
+    """
+    with_id = docs.select(*keys, col).withColumn("_doc", F.monotonically_increasing_id())
+    toks = with_id.select("_doc", *keys, F.posexplode_outer(tokens(col)).alias("_pos", "_tok"))
+    words = dictionary.select(F.col("source").alias("_tok"), F.col("target").alias("_rep")).dropDuplicates(["_tok"])
+    joined = join_bounded(toks, words, "_tok", "left")
+    token = F.struct("_pos", F.coalesce("_rep", "_tok").alias("_t"))
+    rebuilt = joined.groupBy("_doc", *keys).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), token))).alias("_parts"),
+        F.max("_pos").alias("_last"),
+    )
+    text = F.when(F.col("_last").isNotNull(), F.array_join(F.transform("_parts", lambda p: p["_t"]), " "))
+    return rebuilt.select(*keys, text.alias(col))
+
+
 def changed_words(docs: DataFrame, col: str = "summary", keys=("account_id", "date"),
                   dictionary: Mapping[str, str] = BRITISH_TO_AMERICAN) -> DataFrame:
     return docs.select(*keys, replaced_tokens(col, dictionary).alias("changed_words"))

@@ -128,3 +128,11 @@ def test_tag_facets_example(spark):
     got = {(r.category, r.facet): r.tags for r in text.tag_facets(df).collect()}
     assert got == {("c", "color"): ["color_", "color_blue", "color_red"], ("c", "size"): ["size_x_l"],
                    ("c", "Color"): ["Color_Red"]}
+
+
+def test_dictionary_table_path_matches_literal_map(spark, odd):
+    docs = spark.read.parquet(f"{odd}/resumes.parquet")
+    dictionary = spark.createDataFrame(list(text.BRITISH_TO_AMERICAN.items()), "source string, target string")
+    a = sorted(map(str, (tuple(r) for r in text.normalize_spelling(docs).collect())))
+    b = sorted(map(str, (tuple(r) for r in text.normalize_spelling_with_table(docs, dictionary).collect())))
+    assert a == b

@@ -76,3 +76,29 @@ def test_restored_job_and_ties(spark):
     assert latest.where("job_id = 2").count() == 2
     blocked = sorted(r.job_id for r in v.blocked_jobs(latest, blocking).collect())
     assert blocked == [2]
+
+
+def test_report_recounts_subtotals_and_groups_nulls(spark):
+    start, end = 1745366400, 1745452799
+    snaps = spark.createDataFrame(
+        [
+            (start + 10, 1, "US", 5, "xml"),
+            (start + 20, 1, "US", 5, "jobapi"),  # one job under two feed types
+            (start + 30, 2, None, 5, None),  # NULL country and feed type
+            (start + 40, 3, "JP", 50461, "xml"),  # indexed feed: excluded
+            (start + 50, 4, "", 6, "xml"),  # feed not a partner feed
+            (start + 60, 5, "JP", 5, "xml"),  # not blocked
+            (end + 1, 6, "US", 5, "xml"),  # next day
+        ],
+        "unixtime long, job_id long, country string, feed_id long, feed_type string",
+    )
+    blocked = spark.createDataFrame([(1,), (2,), (3,), (4,), (6,)], "job_id long")
+    feeds = spark.createDataFrame([(5,), (50461,)], "feed_id long")
+    rows = [tuple(r) for r in v.partner_visibility_report(snaps, blocked, feeds, start, end).collect()]
+    assert rows == [
+        ("RoW", None, False, 1),
+        ("RoW", "SUBTOTAL", True, 1),
+        ("US", "jobapi", False, 1),
+        ("US", "xml", False, 1),
+        ("US", "SUBTOTAL", True, 1),
+    ]
