@@ -97,10 +97,11 @@ def quality_report(spark: SparkSession, models: dict[str, DataFrame], checks: Se
                 ]
             )
             parts.append(wide.select(F.inline(rows)))
+        uniques = [c for c in model_checks if c.kind == "unique"]
+        if uniques:
+            parts.append(_unique_failures(df, model, [c.column for c in uniques]))
         for c in model_checks:
-            if c.kind == "unique":
-                failing = check_unique(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
-            elif c.kind == "relationships":
+            if c.kind == "relationships":
                 parent = models[c.parent]
                 failing = check_relationships(df, c.column, parent, c.parent_field).agg(
                     F.count(F.lit(1)).alias("failures")
@@ -124,6 +125,33 @@ def quality_report(spark: SparkSession, models: dict[str, DataFrame], checks: Se
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def _unique_failures(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
+    """Unique checks of several columns of one model in one shuffle: each row
+    yields a (column, value) pair per checked column, values are counted per
+    pair, and repeated values are counted per column. Every checked column
+    gets a row, 0 when nothing repeats."""
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+        ).alias("_p")
+    ).select("_p.*")
+    repeated = (
+        pairs.where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return F.broadcast(names).join(repeated, "column_name", "left").select(
+        F.lit(model).alias("model"),
+        "column_name",
+        F.lit("unique").alias("check_name"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
 def reconcile_row_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Row counts of two versions of a result and the second as a percentage of the first.
 

@@ -225,6 +225,22 @@ def approx_title_reach(impressions: DataFrame, lg_k: int = 14) -> DataFrame:
     return impressions.groupBy("title_id").agg(F.hll_sketch_estimate(sketch).alias("est_accounts"))
 
 
+def daily_reach_sketches(impressions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of distinct accounts per (date, title). Stored
+    once, these answer reach over any period without rescanning impressions."""
+    return impressions.groupBy("date", "title_id").agg(F.hll_sketch_agg("account_id", lg_k).alias("sketch"))
+
+
+def weekly_title_reach(impressions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per Monday week and title: estimated distinct accounts, from the union of
+    the title's daily sketches (an account seen on several days counts once)."""
+    daily = daily_reach_sketches(impressions, lg_k)
+    merged = daily.groupBy(F.trunc("date", "week").alias("week"), "title_id").agg(
+        F.hll_union_agg("sketch").alias("_sketch")
+    )
+    return merged.select("week", "title_id", F.hll_sketch_estimate("_sketch").alias("est_accounts"))
+
+
 def approx_title_ctr_quantiles(impressions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per device: approximate 50th, 90th and 99th percentiles of per-title CTR."""
     per_title = impressions.where(F.col("title_id").isNotNull()).groupBy("device", "title_id").agg(
@@ -289,6 +305,10 @@ def run_approx_title_reach(spark: SparkSession, source: str) -> DataFrame:
     return approx_title_reach(scan_table(prepare_session(spark), source, "impressions"))
 
 
+def run_weekly_title_reach(spark: SparkSession, source: str) -> DataFrame:
+    return weekly_title_reach(scan_table(prepare_session(spark), source, "impressions"))
+
+
 def run_approx_title_ctr_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return approx_title_ctr_quantiles(scan_table(prepare_session(spark), source, "impressions"))
 

@@ -38,7 +38,7 @@ def _row_hash():
 def new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Distinct rows of the batch that no other batch has stored yet."""
     fresh = batch.dropDuplicates(COLUMNS).withColumn("_row_hash", _row_hash())
-    dates = distinct_values(fresh, "date")
+    dates = distinct_values(batch, "date")
     if not dates:
         return fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     stored = read_partitions(
@@ -51,10 +51,20 @@ def new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -
     return fresh.join(stored, cond, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+ROWS_PER_FILE = 5_000_000  # target rows per stored file
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
     rows = new_rows(spark, batch, batch_id, table).select(*STORED_COLUMNS, "_row_hash", "date", "batch_id")
     # materialise before writing: the batch's dates are also being read
     rows = rows.checkpoint(eager=True)
+    n_rows, n_dates = rows.agg(F.count(F.lit(1)), F.count_distinct("date")).first()
+    if not n_rows:
+        return
+    # each task writes whole (date, hash bucket) groups: about ROWS_PER_FILE rows
+    # per file, and a day's rows are still spread over several tasks when large
+    files_per_date = max(1, -(-n_rows // (max(n_dates, 1) * ROWS_PER_FILE)))
+    rows = rows.repartition("date", F.pmod(F.col("_row_hash"), F.lit(files_per_date)))
     overwrite_partitions(rows, table, ["date", "batch_id"])
 
 

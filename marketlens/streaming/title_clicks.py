@@ -1,9 +1,11 @@
 """Streaming daily impressions and clicks per title and device.
 
 Each micro-batch is aggregated to partial counts per (date, title, device) and
-written to a ledger partitioned by (date, batch_id); a replayed batch
-overwrites its own partitions. The daily table, partitioned by date, is then
-recomputed from the ledger for the dates the batch touched only. A row counts
+written to a ledger partitioned by (month, batch_id); a replayed batch
+overwrites its own partitions. The daily table, partitioned by month, is then
+recomputed from the ledger for the dates the batch touched only (months prune
+the files, the date filter the rows). Month partitions keep the file count per
+batch low even when late rows touch many days. A row counts
 under its own event date however late it arrives, and no state store with a
 watermark is needed, so no late row is ever dropped.
 """
@@ -14,10 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import job_dir, prepare_session, work_dir
-from marketlens.streaming.common import distinct_values, overwrite_partitions, read_table_stream, run_available
+from marketlens.streaming.common import (
+    distinct_values,
+    overwrite_partitions,
+    read_partitions,
+    read_table_stream,
+    run_available,
+)
 
-LEDGER_SCHEMA = "title_id bigint, device string, impressions bigint, clicks bigint, date date, batch_id bigint"
-RESULT_SCHEMA = "title_id bigint, device string, impressions bigint, clicks bigint, date date"
+LEDGER_SCHEMA = (
+    "date date, title_id bigint, device string, impressions bigint, clicks bigint, month date, batch_id bigint"
+)
+RESULT_SCHEMA = "date date, title_id bigint, device string, impressions bigint, clicks bigint, month date"
 
 
 def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -29,17 +39,23 @@ def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: str, result: str) -> None:
-    partials = batch_partials(batch, batch_id).select("title_id", "device", "impressions", "clicks", "date", "batch_id")
-    overwrite_partitions(partials.repartition("date"), ledger, ["date", "batch_id"])
-    dates = distinct_values(partials, "date")
+    partials = batch_partials(batch, batch_id).withColumn("month", F.trunc("date", "month"))
+    partials = partials.select("date", "title_id", "device", "impressions", "clicks", "month", "batch_id")
+    overwrite_partitions(partials.repartition("month"), ledger, ["month", "batch_id"])
+    dates = distinct_values(batch, "date")
     if not dates:
         return
-    touched = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("date").isin(dates))
+    months = sorted({d.replace(day=1) for d in dates})
+    stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    touched = stored.where(F.col("month").isin(months) & F.col("date").isin(dates))
     daily = touched.groupBy("date", "title_id", "device").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
     )
-    daily = daily.select("title_id", "device", "impressions", "clicks", "date").repartition("date")
-    overwrite_partitions(daily, result, ["date"])
+    # rewrite whole touched months: untouched dates of those months are carried over
+    previous = read_partitions(spark, result, RESULT_SCHEMA, F.col("month").isin(months) & ~F.col("date").isin(dates))
+    fresh = daily.withColumn("month", F.trunc("date", "month")).unionByName(previous)
+    fresh = fresh.checkpoint(eager=True)
+    overwrite_partitions(fresh.repartition("month"), result, ["month"])
 
 
 def stream_title_clicks(spark: SparkSession, folder: str, base: str, glob: str | None = None,

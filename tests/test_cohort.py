@@ -89,3 +89,16 @@ def test_ctr_quantiles_rank_bound(spark, sf001):
         for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(v) if x == est]
             assert ranks and any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_weekly_reach_from_daily_sketches(spark, odd):
+    imp = spark.read.parquet(f"{odd}/impressions.parquet")
+    exact = {
+        (r.week, r.title_id): r.n
+        for r in imp.groupBy(F.trunc("date", "week").alias("week"), "title_id")
+        .agg(F.count_distinct("account_id").alias("n")).collect()
+    }
+    est = {(r.week, r.title_id): r.est_accounts for r in c.run_weekly_title_reach(spark, odd).collect()}
+    assert set(est) == set(exact)
+    for k, n in exact.items():
+        assert (est[k] == 0) if n == 0 else abs(est[k] - n) <= 0.05 * n
