@@ -35,12 +35,9 @@ def _row_hash():
     return F.xxhash64(*[F.col(c) for c in COLUMNS])
 
 
-def new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+def new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, dates: list) -> DataFrame:
     """Distinct rows of the batch that no other batch has stored yet."""
     fresh = batch.dropDuplicates(COLUMNS).withColumn("_row_hash", _row_hash())
-    dates = distinct_values(batch, "date")
-    if not dates:
-        return fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     stored = read_partitions(
         spark, table, STORED_SCHEMA, F.col("date").isin(dates) & (F.col("batch_id") != batch_id)
     )
@@ -55,14 +52,19 @@ ROWS_PER_FILE = 5_000_000  # target rows per stored file
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
-    rows = new_rows(spark, batch, batch_id, table).select(*STORED_COLUMNS, "_row_hash", "date", "batch_id")
-    # materialise before writing: the batch's dates are also being read
-    rows = rows.checkpoint(eager=True)
-    n_rows, n_dates = rows.agg(F.count(F.lit(1)), F.count_distinct("date")).first()
+    """Store the batch's new rows under its own ``batch_id`` partitions.
+
+    The rows read for matching belong to other batch ids and the rows written
+    to this one, so the overwrite never replaces files the job reads and no
+    checkpoint is needed.
+    """
+    n_rows, n_dates = batch.agg(F.count(F.lit(1)), F.count_distinct("date")).first()
     if not n_rows:
         return
+    dates = distinct_values(batch, "date")
+    rows = new_rows(spark, batch, batch_id, table, dates).select(*STORED_COLUMNS, "_row_hash", "date", "batch_id")
     # each task writes whole (date, hash bucket) groups: about ROWS_PER_FILE rows
-    # per file, and a day's rows are still spread over several tasks when large
+    # per file at most, and a large day is still spread over several tasks
     files_per_date = max(1, -(-n_rows // (max(n_dates, 1) * ROWS_PER_FILE)))
     rows = rows.repartition("date", F.pmod(F.col("_row_hash"), F.lit(files_per_date)))
     overwrite_partitions(rows, table, ["date", "batch_id"])
