@@ -78,10 +78,10 @@ def combine_states(rows: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, state_path: str, updates: DataFrame, batch_id: int) -> None:
     """Merge one batch of updates into the state table at ``state_path``."""
-    summary = summarize_batch(updates, batch_id)
-    buckets = distinct_values(summary, "bucket")
+    buckets = distinct_values(updates.select(_bucket().alias("bucket")), "bucket")
     if not buckets:
         return
+    summary = summarize_batch(updates, batch_id)
     stored = read_partitions(spark, state_path, STATE_SCHEMA, F.col("bucket").isin(buckets))
     merged = combine_states(stored.unionByName(summary))
     # materialise in the shared checkpoint folder, so the buckets being read can be overwritten
