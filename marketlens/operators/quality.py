@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.relational import join_bounded
+
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values found in more than one row, with their row counts."""
@@ -38,9 +40,13 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no ``parent.field_name``."""
-    keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull())
-    return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    """Child rows whose non-NULL ``col`` matches no ``parent.field_name``.
+
+    Parent keys are deduplicated and broadcast once counted small enough (a
+    catalogue), so a very frequent child key does not skew a shuffle.
+    """
+    keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull()).distinct()
+    return join_bounded(child.where(F.col(col).isNotNull()), keys, col, "left_anti")
 
 
 @dataclass

@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.relational import join_bounded
 from marketlens.plans.cohort import qualified_cohort
 from marketlens.session import prepare_session, work_dir
 from marketlens.sources.tables import SCHEMAS, scan_table
@@ -32,7 +33,9 @@ def click_examples(impressions: DataFrame, cohort: DataFrame) -> DataFrame:
     """Impressions with a known click outcome, reduced to weighted examples per
     (split, features, label)."""
     members = cohort.where(F.col("account_id").isNotNull()).withColumn("in_cohort", F.lit(True))
-    rows = impressions.where(F.col("clicked").isNotNull()).join(members, "account_id", "left")
+    # the cohort is broadcast once counted small, so the account that holds a
+    # large share of impressions never meets a shuffle on account_id
+    rows = join_bounded(impressions.where(F.col("clicked").isNotNull()), members, "account_id", "left")
     all_cols = [F.col(f.name) for f in SCHEMAS["impressions"].fields]
     rows = rows.select(
         F.coalesce(F.col("title_id").cast("string"), F.lit("none")).alias("title_key"),

@@ -175,17 +175,21 @@ def product_performance_mart(products: DataFrame, items: DataFrame, orders: Data
     first reduced per (product, order) with status flags, then per product,
     so no ``Expand`` multiplies the rows. Lines of missing orders count
     nowhere; a repeated order row doubles its lines' units and revenue.
+    A NULL quantity or revenue sum stays NULL, as over the raw lines.
     """
     done = F.col("status") == "completed"
-    lines = items.select("product_id", "order_id", "quantity", "gross_item_revenue").join(
-        orders.select("order_id", "status"), "order_id", "inner"
+    # lines summed per (product, order) before meeting orders: a hot order's
+    # lines are combined map-side, and each order row still counts them once
+    lines = items.groupBy("product_id", "order_id").agg(
+        F.sum("quantity").alias("_q"), F.sum("gross_item_revenue").alias("_g")
     )
+    lines = lines.join(orders.select("order_id", "status"), "order_id", "inner")
     per_order = lines.groupBy("product_id", "order_id").agg(
         F.max(done).alias("_c"),
         F.max(F.col("status") == "refunded").alias("_r"),
         F.max(F.col("status") == "cancelled").alias("_x"),
-        F.sum(F.when(done, F.col("quantity"))).alias("_units"),
-        F.sum(F.when(done, F.col("gross_item_revenue"))).alias("_rev"),
+        F.sum(F.when(done, F.col("_q"))).alias("_units"),
+        F.sum(F.when(done, F.col("_g"))).alias("_rev"),
     )
     per_product = per_order.groupBy("product_id").agg(
         F.count_if(F.col("_c")).alias("_completed"),

@@ -113,13 +113,15 @@ def matched_rule_counts(latest: DataFrame, blocking: DataFrame) -> DataFrame:
 
 
 def jobs_per_blocking_rule(latest: DataFrame, blocking: DataFrame) -> DataFrame:
-    """Per blocking rule: how many blocked jobs' newest hidden rows name it (0 if none)."""
-    pairs = hidden_rule_matches(latest).distinct()
-    return (
-        _rule_ids(blocking)
-        .join(pairs, "rule_id", "left")
-        .groupBy("rule_id")
-        .agg(F.count("job_id").alias("blocked_jobs"))
+    """Per blocking rule: how many blocked jobs' newest hidden rows name it (0 if none).
+
+    Jobs are counted per rule before meeting the rule list, so a rule naming
+    millions of jobs is combined map-side rather than shuffled as one key.
+    """
+    per_rule = hidden_rule_matches(latest).distinct().groupBy("rule_id").agg(F.count(F.lit(1)).alias("_n"))
+    counted = join_bounded(per_rule, _rule_ids(blocking), "rule_id", "left_semi")
+    return join_bounded(_rule_ids(blocking), counted, "rule_id", "left").select(
+        "rule_id", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("blocked_jobs")
     )
 
 
