@@ -49,3 +49,19 @@ def test_cohort_report_reads_only_needed_columns(spark, sf001):
 
 def test_no_estimate_based_broadcast(spark, sf001):
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+
+
+def test_cohort_join_is_a_counted_broadcast(spark, sf001):
+    plan = _plan(cohort.run_title_ctr_report(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # impressions are aggregated per (title, account, device) before the join
+    agg_before_join = plan.index("HashAggregate(keys=[title_id") if "HashAggregate(keys=[title_id" in plan else -1
+    assert agg_before_join >= 0
+
+
+def test_daily_partner_series_is_one_plan_without_day_loop(spark, sf001):
+    plan = _plan(visibility.run_partner_visibility_daily(spark, sf001))
+    # each input table is scanned a bounded number of times, not once per day
+    assert plan.count("rule_snapshots.parquet") == 1
+    assert plan.count("job_snapshots.parquet") == 1
+    assert plan.count("visibility_updates.parquet") <= 2
