@@ -136,3 +136,25 @@ def test_rerun_gives_same_marts(spark, sf0001):
     first = sorted(tuple(r) for r in shop.run_build_customer_marts(spark, sf0001).collect())
     second = sorted(tuple(r) for r in shop.run_build_customer_marts(spark, sf0001).collect())
     assert first == second
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_cohort_retention_matches_duckdb_sql(spark, request, which):
+    source = request.getfixturevalue(which)
+    assert_same(shop.run_customer_cohort_retention(spark, source), shop.CUSTOMER_COHORT_RETENTION_SQL, source)
+
+
+def test_cohort_retention_edges(spark):
+    c = shop.stage_customers(spark.createDataFrame(
+        [(1, "A", "B", None, D(2024, 1, 15), None, None, None), (1, "A", "B", None, D(2024, 2, 1), None, None, None),
+         (2, "C", "D", None, D(2024, 1, 31), None, None, None), (3, "E", "F", None, None, None, None, None)],
+        "customer_id long, first_name string, last_name string, email string, signup_date date, "
+        "country string, state string, marketing_channel string"))
+    o = shop.stage_orders(spark.createDataFrame(
+        [(10, 1, D(2024, 1, 20), "completed"), (11, 1, D(2024, 1, 25), "completed"), (12, 1, D(2024, 3, 2), "completed"),
+         (13, 2, D(2024, 3, 9), "refunded"), (14, 3, D(2024, 1, 9), "completed"), (15, 9, D(2024, 1, 9), "completed"),
+         (16, 2, D(2023, 12, 9), "completed")],
+        "order_id long, customer_id long, order_date date, status string"))
+    got = {(r.cohort_month, r.months_since): (r.cohort_customers, r.active_customers, r.retention)
+           for r in shop.customer_cohort_retention(c, o).collect()}
+    assert got == {(D(2024, 1, 1), 0): (2, 1, 0.5), (D(2024, 1, 1), 2): (2, 1, 0.5)}
