@@ -68,14 +68,16 @@ def work_dir(spark: SparkSession) -> str:
 RUN_SETTING = "marketlens.run"
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: str, layout: str = "1") -> str:
     """A stable folder for one job over one input folder.
 
     Re-running the job over the same input reuses the folder, so stored
-    tables are replaced and streaming checkpoints resume. The optional
-    session setting ``marketlens.run`` names a separate namespace (for an
-    environment or a fresh run) under the shared folder.
+    tables are replaced and streaming checkpoints resume. ``layout`` names
+    the job's table layout and batch scheme: state written under another
+    layout is never resumed or merged into. The optional session setting
+    ``marketlens.run`` names a separate namespace (for an environment or a
+    fresh run) under the shared folder.
     """
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     run = spark.conf.get(RUN_SETTING, "default")
-    return f"{work_dir(spark)}/marketlens/{run}/{job}/{key}"
+    return f"{work_dir(spark)}/marketlens/{run}/{job}/{key}-v{layout}"

@@ -86,7 +86,7 @@ def stream_dedup(spark: SparkSession, folder: str, base: str, glob: str | None =
 
 
 def run_impression_ingest_dedup(spark: SparkSession, source: str) -> DataFrame:
-    return stream_dedup(spark, source, job_dir(spark, "impression_ingest_dedup", source))
+    return stream_dedup(spark, source, job_dir(spark, "impression_ingest_dedup", source, "2"))
 
 
 # DuckDB SQL of the returned counts: distinct rows per date and device.

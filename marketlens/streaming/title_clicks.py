@@ -73,7 +73,8 @@ def stream_title_clicks(spark: SparkSession, folder: str, base: str, glob: str |
 
 
 def run_title_clicks_stream(spark: SparkSession, source: str) -> DataFrame:
-    return stream_title_clicks(spark, source, job_dir(spark, "title_clicks_stream", source))
+    # layout 2: ledger and daily table partitioned by month
+    return stream_title_clicks(spark, source, job_dir(spark, "title_clicks_stream", source, "2"))
 
 
 # DuckDB SQL of the final daily table: the same aggregate over the whole table read at once.

@@ -122,11 +122,24 @@ def stream_state(spark: SparkSession, folder: str, state_path: str, checkpoint:
     return read_state(spark, state_path)
 
 
+STATE_LAYOUT = f"2-buckets{BUCKETS}"
+
+
 def run_job_visibility_state_upsert(spark: SparkSession, source: str) -> DataFrame:
-    state = f"{job_dir(spark, 'job_visibility_state', source)}/state"
+    # batch ids depend on the batch length, so it is part of the state's layout
+    layout = f"{STATE_LAYOUT}-batch{BATCH_SECONDS}"
+    state = f"{job_dir(spark, 'job_visibility_state', source, layout)}/state"
     return upsert_in_batches(spark, scan_table(prepare_session(spark), source, "visibility_updates"), state)
 
 
 def run_job_visibility_stream(spark: SparkSession, source: str) -> DataFrame:
-    base = job_dir(spark, "job_visibility_stream", source)
+    base = job_dir(spark, "job_visibility_stream", source, STATE_LAYOUT)
     return stream_state(spark, source, f"{base}/state", f"{base}/checkpoint")
+
+
+# DuckDB SQL of the state's time and tie count per job (the payload on ties may be any newest row).
+NEWEST_UPDATE_TIES_SQL = """
+SELECT job_id, max(unixtime) AS last_unixtime,
+       count(*) FILTER (WHERE unixtime = mx) AS tied_updates
+FROM (SELECT *, max(unixtime) OVER (PARTITION BY job_id) AS mx FROM visibility_updates) GROUP BY job_id
+"""

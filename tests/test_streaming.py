@@ -12,11 +12,7 @@ from oracle import assert_same, duck
 
 TITLE_CLICKS_SQL = title_clicks.DAILY_TITLE_CLICKS_SQL
 DEDUP_SQL = impression_dedup.DISTINCT_IMPRESSIONS_SQL
-STATE_SQL = """
-SELECT job_id, max(unixtime) AS last_unixtime,
-       count(*) FILTER (WHERE unixtime = mx) AS tied_updates
-FROM (SELECT *, max(unixtime) OVER (PARTITION BY job_id) AS mx FROM visibility_updates) GROUP BY job_id
-"""
+STATE_SQL = visibility_state.NEWEST_UPDATE_TIES_SQL
 
 
 def _land(source, name, folder, parts, sort_by=None):
