@@ -11,6 +11,7 @@ from marketlens.operators.quality import (
 )
 from marketlens.operators.relational import (
     BROADCAST_ROW_LIMIT,
+    agg_multi_dataset,
     agg_subtotals,
     join_bounded,
     join_membership_flag,
@@ -24,6 +25,7 @@ from marketlens.operators.relational import (
 __all__ = [
     "BROADCAST_ROW_LIMIT",
     "Check",
+    "agg_multi_dataset",
     "agg_subtotals",
     "check_accepted_values",
     "check_not_null",

@@ -88,6 +88,35 @@ def agg_subtotals(
     )
 
 
+_AGGREGATES = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+
+
+def agg_multi_dataset(
+    datasets: dict[str, DataFrame],
+    keys: Sequence[str],
+    measures: dict[str, tuple[str, str, str]],
+) -> DataFrame:
+    """Group several separately filtered datasets on the same keys and combine
+    their measures in one aggregate.
+
+    ``measures`` maps an output column to ``(dataset, function, column)`` with
+    function ``sum``, ``count``, ``min`` or ``max`` and column ``*`` for row
+    counts. Inputs are tagged, unioned by name and aggregated once: one
+    shuffle instead of one aggregate per dataset joined back on the keys. A
+    key missing from a dataset gets 0 for its counts and NULL otherwise.
+    """
+    needed = {c for _, _, c in measures.values() if c != "*"}
+    tagged = None
+    for name, df in datasets.items():
+        part = df.select(*keys, *[c for c in needed if c in df.columns]).withColumn("_dataset", F.lit(name))
+        tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+    exprs = []
+    for out, (name, fn, col) in measures.items():
+        value = F.lit(1) if col == "*" else F.col(col)
+        exprs.append(_AGGREGATES[fn](F.when(F.col("_dataset") == name, value)).alias(out))
+    return tagged.groupBy(*keys).agg(*exprs)
+
+
 def unpivot_metrics(
     df: DataFrame,
     ids: Sequence[str],

@@ -51,7 +51,7 @@ def eligible_snapshots(
     )
     if countries is not None:
         cond = cond & F.col("country").isin(list(countries))
-    return rows.where(cond).withColumn("day", F.to_date(F.substring("hour", 1, 10)))
+    return rows.where(cond).withColumn("day", F.try_to_date(F.substring("hour", 1, 10), "yyyy-MM-dd"))
 
 
 def _rate_term() -> Column:

@@ -26,12 +26,13 @@ def revenue_by_occupation(daily: DataFrame, start: str | None = None, end: str |
 
     ``start`` (inclusive) and ``end`` (exclusive) compare the ``yyyy-MM-dd``
     text column as stored, so the bound is pushed to the Parquet scan.
-    Rows need a non-empty country; NULL and empty arrays yield no rows.
+    Rows need a non-empty country; NULL and empty arrays yield no rows. A
+    malformed day gives a NULL week instead of failing the whole job.
     """
     rows = scan_time_range(daily, "day", start, end, closed="left")
     rows = rows.where(F.col("country").isNotNull() & (F.col("country") != ""))
     rows = rows.select(
-        F.trunc(F.to_date("day"), "week").alias("week"),
+        F.trunc(F.try_to_date("day", "yyyy-MM-dd"), "week").alias("week"),
         F.explode("occupations").alias("occupation"),
         "country",
         "job_hash",

@@ -65,3 +65,23 @@ def test_attach_rate_zero_denominator_and_hourly_rows(spark):
     by_occ = {r.occupation: (r.jobs, r.avg_attach_rate) for r in mean}
     # occ_1: job 1 -> 3/4, job 2 -> 1/max(0,1) = 1, job 3 -> 0/4 = 0
     assert by_occ["occ_1"][0] == 3 and abs(by_occ["occ_1"][1] - (0.75 + 1 + 0) / 3) < 1e-12
+
+
+def test_multi_dataset_aggregate_and_row_count_reconciliation(spark):
+    from marketlens.operators.quality import reconcile_row_counts
+    from marketlens.operators.relational import agg_multi_dataset
+
+    desk = spark.createDataFrame([(1, 1), (1, 0), (2, None)], "title long, clicked int")
+    mob = spark.createDataFrame([(1, 1), (3, 1)], "title long, clicked int")
+    out = agg_multi_dataset(
+        {"desk": desk, "mob": mob},
+        ["title"],
+        {"desk_clicks": ("desk", "sum", "clicked"), "desk_rows": ("desk", "count", "*"),
+         "mob_clicks": ("mob", "sum", "clicked"), "mob_rows": ("mob", "count", "*")},
+    )
+    got = {r.title: (r.desk_clicks, r.desk_rows, r.mob_clicks, r.mob_rows) for r in out.collect()}
+    assert got == {1: (1, 2, 1, 1), 2: (None, 1, None, 0), 3: (None, 0, 1, 1)}
+    rec = reconcile_row_counts(desk, mob).first()
+    assert (rec.first_rows, rec.second_rows) == (3, 2) and abs(rec.pct - 200 / 3) < 1e-9
+    empty = reconcile_row_counts(desk.limit(0), mob).first()
+    assert empty.first_rows == 0 and empty.pct is None
