@@ -68,3 +68,27 @@ def test_csv_seed_loads_typed_and_fails_fast(spark, scratch):
         f.write("id,price\nx,1\n")
     with pytest.raises(Exception):
         load_csv_seed(spark, bad, schema).collect()
+
+
+def test_date_math_and_null_helpers(spark):
+    df = spark.createDataFrame(
+        [("2023-08-20 10:00:00", dt.date(2023, 8, 20), 0.00015, 1.0, 0.0, ["a", "b"], "7")],
+        "h string, d date, x double, a double, b double, w array<string>, s string")
+    r = df.select(
+        c.date_parse("h", "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        c.date_truncate("d", "week").alias("week"),
+        c.date_truncate("d", "month").alias("month"),
+        c.date_truncate("d", "day").alias("day"),
+        c.date_offset("2025-04-30", 6).alias("since"),
+        c.math_round("x", 4).alias("r"),
+        c.math_safe_divide("a", "b").alias("q"),
+        c.null_coalesce(F.lit(None).cast("int"), 0).alias("z"),
+        c.array_join_terms("w", " OR ").alias("j"),
+        c.literal_array(["x", "y"]).alias("lit"),
+        c.try_bigint("s").alias("n"),
+    ).first()
+    assert r.ts == dt.datetime(2023, 8, 20, 10, 0)
+    assert (r.week, r.month, r.day) == (dt.date(2023, 8, 14), dt.date(2023, 8, 1), dt.date(2023, 8, 20))
+    assert r.since == dt.date(2024, 10, 30)
+    assert r.r == 0.0002 and r.q is None and r.z == 0
+    assert r.j == "a OR b" and r.lit == ["x", "y"] and r.n == 7
