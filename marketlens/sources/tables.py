@@ -77,12 +77,24 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "table:"
+
+
 def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one input table from a folder of Parquet files, with its declared schema.
+    """Read one input table, with its declared schema.
 
-    Tables without a declared schema (the shared order tables) keep the schema
-    stored in the file.
+    ``source`` is either a folder of ``<name>.parquet`` files, or
+    ``table:`` / ``table:<catalog>.<database>`` to read ``name`` from the
+    session catalog (bare or qualified). Catalog tables are projected onto the
+    declared columns and types. Tables without a declared schema (the shared
+    order tables) keep their stored schema.
     """
+    if source.startswith(CATALOG_PREFIX):
+        qualifier = source[len(CATALOG_PREFIX):].strip(".")
+        df = spark.table(f"{qualifier}.{name}" if qualifier else name)
+        if name in SCHEMAS:
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        return df
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -92,3 +92,17 @@ def test_date_math_and_null_helpers(spark):
     assert r.since == dt.date(2024, 10, 30)
     assert r.r == 0.0002 and r.q is None and r.z == 0
     assert r.j == "a OR b" and r.lit == ["x", "y"] and r.n == 7
+
+
+def test_scan_table_from_folder_and_catalog(spark, sf001):
+    from marketlens.plans import shop
+    from marketlens.sources import scan_table
+
+    orders = scan_table(spark, sf001, "shop_orders")
+    orders.createOrReplaceTempView("shop_orders")
+    from_catalog = scan_table(spark, "table:", "shop_orders")
+    assert from_catalog.schema == orders.schema and from_catalog.count() == orders.count()
+    # a whole job runs against catalog tables the same way
+    a = sorted(tuple(r) for r in shop.run_unexpected_order_status(spark, "table:").collect())
+    b = sorted(tuple(r) for r in shop.run_unexpected_order_status(spark, sf001).collect())
+    assert a == b
