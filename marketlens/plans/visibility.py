@@ -172,34 +172,30 @@ def _days_literal(days: list[str]) -> Column:
     return F.array(*[F.lit(d).cast("date") for d in days])
 
 
-def partner_visibility_daily(
+def _daily_parts(
     snapshots: DataFrame,
     updates: DataFrame,
     rules: DataFrame,
     apps: DataFrame,
-    first_day: str = SERIES_FIRST_DAY,
-    last_day: str = SERIES_LAST_DAY,
-    excluded_feed: int = INDEXED_FEED,
-) -> DataFrame:
-    """The partner report for every day D in ``[first_day, last_day]``.
-
-    For D: rules and snapshots of D; updates from the same calendar day a
-    month earlier to D's end, newest chosen in that window; apps from a month
-    earlier to D's midnight. The newest update of a job up to D's end lies in
-    D's window exactly when that window holds any update of the job, so it is
-    the newest of the job's per-day maxima over the window's days. Updates
-    are therefore reduced to one row per (job, day) before being fanned out to
-    the report days, and only hidden rows' rule ids are joined back.
-    """
+    first_day: str,
+    last_day: str,
+    excluded_feed: int,
+) -> dict[str, DataFrame]:
+    """The pieces of the partner report for every day D in ``[first_day, last_day]``:
+    blocking (day, rule_id, tag_id), matched (day, job_id, rule_id) of newest
+    hidden rows, and partner snapshot rows of D whose job is blocked."""
     days = _report_days(first_day, last_day)
     days_col = _days_literal(days)
     first_start, _ = _day_bounds(days[0])
     _, last_end = _day_bounds(days[-1])
     window_start = epoch_seconds(_month_before(days[0]))
 
-    # blocking rule ids per report day
-    block = _blocking_rows(rules, first_start, last_end).where(F.size("tag_ids") > 0)
-    block = block.select(epoch_day("unixtime").alias("day"), "rule_id").distinct()
+    # blocking rules (and their tag ids) per report day
+    block = _blocking_rows(rules, first_start, last_end).select(
+        epoch_day("unixtime").alias("day"), "rule_id", F.explode("tag_ids").alias("_tag")
+    )
+    block = block.select("day", "rule_id", F.col("_tag").try_cast("int").alias("tag_id")).distinct()
+    block_ids = block.select("day", "rule_id").distinct()
 
     # newest update time per (report day, job)
     ups = updates.where(F.col("unixtime").between(window_start, last_end) & (F.col("feed_id") != excluded_feed))
@@ -217,7 +213,8 @@ def partner_visibility_daily(
         F.col("rule_id").isNotNull()
     )
     matched = newest.join(hidden, ["job_id", "unixtime"], "inner").select("day", "job_id", "rule_id")
-    blocked = join_bounded(matched, block, ["day", "rule_id"], "left_semi").select("day", "job_id").distinct()
+    matched = join_bounded(matched, block_ids, ["day", "rule_id"], "left_semi").distinct()
+    blocked = matched.select("day", "job_id").distinct()
 
     # partner feeds per report day
     in_window = F.filter(
@@ -235,7 +232,55 @@ def partner_visibility_daily(
     jobs = jobs.withColumn("day", epoch_day("unixtime"))
     jobs = join_bounded(jobs, feeds, ["day", "feed_id"], "left_semi")
     jobs = jobs.join(blocked, ["day", "job_id"], "left_semi")
-    return _count_with_subtotals(jobs, ["day"])
+    return {"blocking": block, "matched": matched, "jobs": jobs}
+
+
+def partner_visibility_daily(
+    snapshots: DataFrame,
+    updates: DataFrame,
+    rules: DataFrame,
+    apps: DataFrame,
+    first_day: str = SERIES_FIRST_DAY,
+    last_day: str = SERIES_LAST_DAY,
+    excluded_feed: int = INDEXED_FEED,
+) -> DataFrame:
+    """The partner report for every day D in ``[first_day, last_day]``.
+
+    For D: rules and snapshots of D; updates from the same calendar day a
+    month earlier to D's end, newest chosen in that window; apps from a month
+    earlier to D's midnight. The newest update of a job up to D's end lies in
+    D's window exactly when that window holds any update of the job, so it is
+    the newest of the job's per-day maxima over the window's days. Updates
+    are therefore reduced to one row per (job, day) before being fanned out to
+    the report days, and only hidden rows' rule ids are joined back.
+    """
+    parts = _daily_parts(snapshots, updates, rules, apps, first_day, last_day, excluded_feed)
+    return _count_with_subtotals(parts["jobs"], ["day"])
+
+
+def partner_visibility_by_rule_tag(
+    snapshots: DataFrame,
+    updates: DataFrame,
+    rules: DataFrame,
+    apps: DataFrame,
+    first_day: str = SERIES_FIRST_DAY,
+    last_day: str = SERIES_LAST_DAY,
+    excluded_feed: int = INDEXED_FEED,
+) -> DataFrame:
+    """Per report day and blocking-rule tag id: distinct blocked partner jobs
+    whose newest hidden rows name a blocking rule carrying that tag (a job
+    counts once per tag; a NULL tag id, from text that is no integer, is a
+    group). The same windows as the daily report."""
+    parts = _daily_parts(snapshots, updates, rules, apps, first_day, last_day, excluded_feed)
+    partner_jobs = parts["jobs"].select("day", "job_id").distinct()
+    tagged = parts["matched"].join(partner_jobs, ["day", "job_id"], "left_semi")
+    tagged = join_bounded(tagged, parts["blocking"], ["day", "rule_id"], "inner")
+    return (
+        tagged.select("day", "tag_id", "job_id")
+        .distinct()
+        .groupBy("day", "tag_id")
+        .agg(F.count(F.lit(1)).alias("blocked_partner_jobs"))
+    )
 
 
 # --- runners -------------------------------------------------------------------------
@@ -288,6 +333,16 @@ def run_partner_visibility_report(spark: SparkSession, source: str) -> DataFrame
     return partner_visibility_report(snapshots, blocked_jobs(latest, blocking), feeds, start, end)
 
 
+def run_partner_visibility_by_rule_tag(spark: SparkSession, source: str) -> DataFrame:
+    prepare_session(spark)
+    return partner_visibility_by_rule_tag(
+        scan_table(spark, source, "job_snapshots"),
+        scan_table(spark, source, "visibility_updates"),
+        scan_table(spark, source, "rule_snapshots"),
+        scan_table(spark, source, "partner_apps"),
+    )
+
+
 def run_partner_visibility_daily(spark: SparkSession, source: str) -> DataFrame:
     prepare_session(spark)
     return partner_visibility_daily(
@@ -352,6 +407,16 @@ SELECT m.job_id, count(*) AS matched_rules,
        count(*) FILTER (WHERE m.rule_id IN (SELECT rule_id FROM ({blocking}) WHERE tag_id IS NOT NULL))
          AS matched_rules_with_tag
 FROM ({matches}) m GROUP BY m.job_id
+"""
+    by_tag = f"""
+WITH j AS (
+  SELECT DISTINCT job_id FROM job_snapshots
+  WHERE unixtime BETWEEN {start} AND {end} AND feed_id <> 50461
+    AND feed_id IN (SELECT feed_id FROM ({feeds}))
+    AND job_id IN (SELECT job_id FROM ({blocked})))
+SELECT b.tag_id, count(DISTINCT m.job_id) AS blocked_partner_jobs
+FROM ({matches}) m JOIN j ON m.job_id = j.job_id JOIN ({blocking}) b ON m.rule_id = b.rule_id
+GROUP BY b.tag_id
 """
     per_rule = f"""
 SELECT r.rule_id, count(m.job_id) AS blocked_jobs
@@ -367,6 +432,7 @@ GROUP BY r.rule_id
         "partner_visibility_report": report,
         "matched_rule_counts": matched_counts,
         "jobs_per_blocking_rule": per_rule,
+        "partner_visibility_by_rule_tag": by_tag,
     }
 
 
@@ -382,3 +448,7 @@ PARTNER_VISIBILITY_DAILY_SQL = "\nUNION ALL\n".join(
     f"SELECT DATE '{d}' AS day, * FROM ({partner_report_sql(d)['partner_visibility_report']})"
     for d in _report_days(SERIES_FIRST_DAY, SERIES_LAST_DAY)
 )
+PARTNER_VISIBILITY_BY_RULE_TAG_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d}' AS day, * FROM ({partner_report_sql(d)['partner_visibility_by_rule_tag']})"
+    for d in _report_days(SERIES_FIRST_DAY, SERIES_LAST_DAY)
+)

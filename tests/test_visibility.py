@@ -13,6 +13,7 @@ CASES = [
     ("matched_rule_counts", v.run_matched_rule_counts, v.MATCHED_RULE_COUNTS_SQL),
     ("jobs_per_blocking_rule", v.run_jobs_per_blocking_rule, v.JOBS_PER_BLOCKING_RULE_SQL),
     ("partner_visibility_daily", v.run_partner_visibility_daily, v.PARTNER_VISIBILITY_DAILY_SQL),
+    ("partner_visibility_by_rule_tag", v.run_partner_visibility_by_rule_tag, v.PARTNER_VISIBILITY_BY_RULE_TAG_SQL),
 ]
 
 
