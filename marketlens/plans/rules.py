@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import has_null_element
-from marketlens.session import prepare_session
+from marketlens.session import default_parallelism, prepare_session
 from marketlens.sources.tables import scan_table
 
 # Stem macros of French title rules: each slot name and its variants, in expansion order.
@@ -132,14 +132,15 @@ def parse_templates(templates: DataFrame, macros: Mapping[str, Sequence[str]] =
 
 def phrase_at(p: Column) -> Column:
     """The phrase at 0-based position ``p`` of a parsed template: each slot takes
-    variant ``(p // stride) % size``, so the leftmost slot varies slowest."""
-    pieces = F.transform(
-        "_var",
-        lambda v, i: F.concat(
-            F.element_at(v, (F.floor(p / F.col("_stride")[i]) % F.col("_size")[i]).cast("int") + 1),
-            F.element_at("_lit", i + 2),
-        ),
-    )
+    variant ``(p // stride) % size``, so the leftmost slot varies slowest. The
+    integer quotient divides an exact multiple of the stride, so it stays exact."""
+
+    def digit(i):
+        stride = F.col("_stride")[i]
+        quotient = ((p - F.pmod(p, stride)) / stride).cast("bigint")
+        return (F.pmod(quotient, F.col("_size")[i]) + 1).cast("int")
+
+    pieces = F.transform("_var", lambda v, i: F.concat(F.element_at(v, digit(i)), F.element_at("_lit", i + 2)))
     return F.concat(F.element_at("_lit", 1), F.array_join(pieces, ""))
 
 
@@ -151,7 +152,7 @@ def _chunks(parsed: DataFrame, spark: SparkSession, chunk: int) -> DataFrame:
     out = parsed.where(F.col("_n") > 0).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1))
     )
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = default_parallelism(spark)
     out = out.repartition(parts, "rule_id", "template", "_chunk")
     lo = F.col("_chunk") * chunk
     hi = F.least(F.col("_n"), lo + chunk) - 1

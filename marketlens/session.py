@@ -44,6 +44,21 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
     return prepare_session(spark)
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    sc = _context(spark)
+    if sc is not None:
+        return max(sc.defaultParallelism, 1)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder that holds checkpoints and the tables jobs write.
 
@@ -51,17 +66,17 @@ def work_dir(spark: SparkSession) -> str:
     without one gets a fresh folder of its own; a cluster without the
     setting is an error, as a machine-local folder would not be shared.
     """
+    sc = _context(spark)
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc is not None:
+        base = sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="marketlens-")
-        spark.sparkContext.setCheckpointDir(base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        sc.setCheckpointDir(base)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
