@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import has_null_element
+from marketlens.operators.relational import join_bounded
 from marketlens.session import default_parallelism, prepare_session
 from marketlens.sources.tables import scan_table
 
@@ -185,7 +186,7 @@ def stem_rules(templates: DataFrame, macros=STEM_MACROS, chunk: int = CHUNK) ->
     joined = texts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_chunk", "_text"))).alias("_parts"))
     body = F.array_join(F.transform("_parts", lambda s: s["_text"]), " OR ")
     built = joined.select(*keys, F.concat(F.col("field"), F.lit(":("), body, F.lit(")")).alias("rule_text"))
-    return defs.join(built, keys, "left").select(*keys, "rule_text")
+    return join_bounded(defs, built, keys, "left").select(*keys, "rule_text")
 
 
 # --- runners --------------------------------------------------------------------------

@@ -103,7 +103,9 @@ def spelling_change_counts(docs: DataFrame, col: str = "summary",
     )
     words = docs.sparkSession.range(1).select(F.inline(entries))
     zero = F.lit(0).cast("bigint")
-    return F.broadcast(words).join(counts, "source_word", "left").select(
+    # counts hold at most one row per dictionary word, a proven bound, so they
+    # are the broadcast side; the right join keeps every dictionary entry
+    return F.broadcast(counts).join(words, "source_word", "right").select(
         "source_word",
         "target_word",
         F.coalesce("replacements", zero).alias("replacements"),
