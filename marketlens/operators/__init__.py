@@ -6,6 +6,7 @@ from marketlens.operators.quality import (
     check_not_null,
     check_relationships,
     check_unique,
+    missing_keys,
     quality_report,
     reconcile_row_counts,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "join_bounded",
     "join_membership_flag",
     "latest_per_key",
+    "missing_keys",
     "quality_report",
     "reconcile_row_counts",
     "top_k",

@@ -39,14 +39,25 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
     )
 
 
+def missing_keys(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
+    """Distinct non-NULL ``col`` values of ``child`` with no ``parent.field_name``.
+
+    Only distinct keys are compared (child keys combined map-side), so a key
+    held by a large share of child rows is one row in the anti join.
+    """
+    ids = child.select(col).where(F.col(col).isNotNull()).distinct()
+    keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull()).distinct()
+    return join_bounded(ids, keys, col, "left_anti")
+
+
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no ``parent.field_name``.
 
-    Parent keys are deduplicated and broadcast once counted small enough (a
-    catalogue), so a very frequent child key does not skew a shuffle.
+    The missing keys are found from distinct keys, then the child rows are
+    picked with a semi join that broadcasts the missing set once counted
+    small, so child rows are not shuffled by a possibly skewed key.
     """
-    keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return join_bounded(child.where(F.col(col).isNotNull()), keys, col, "left_anti")
+    return join_bounded(child, missing_keys(child, col, parent, field_name), col, "left_semi")
 
 
 @dataclass
@@ -108,10 +119,7 @@ def quality_report(spark: SparkSession, models: dict[str, DataFrame], checks: Se
             parts.append(_unique_failures(df, model, [c.column for c in uniques]))
         for c in model_checks:
             if c.kind == "relationships":
-                parent = models[c.parent]
-                failing = check_relationships(df, c.column, parent, c.parent_field).agg(
-                    F.count(F.lit(1)).alias("failures")
-                )
+                failing = _orphan_row_count(df, c.column, models[c.parent], c.parent_field)
             else:
                 continue
             parts.append(
@@ -131,6 +139,19 @@ def quality_report(spark: SparkSession, models: dict[str, DataFrame], checks: Se
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def _orphan_row_count(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
+    """Number of child rows whose non-NULL key has no parent, as one row.
+
+    Child rows are first counted per key (combined map-side), so a key held by
+    a large share of the rows travels as one count; only distinct keys meet
+    the parent keys in the anti join.
+    """
+    per_key = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull()).distinct()
+    missing = join_bounded(per_key, keys, col, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures"))
+
+
 def _unique_failures(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
     """Unique checks of several columns of one model in one shuffle: each row
     yields a (column, value) pair per checked column, values are counted per

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.quality import Check, quality_report
+from marketlens.operators.quality import Check, check_relationships, missing_keys, quality_report
 from marketlens.operators.relational import join_bounded
 from marketlens.session import job_dir, prepare_session
 from marketlens.sources.sinks import materialize_table, materialize_view
@@ -346,9 +346,12 @@ def unexpected_order_status(orders: DataFrame) -> DataFrame:
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders whose non-NULL customer id matches no customer; every copy is kept."""
-    keys = customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    return orders.where(F.col("customer_id").isNotNull()).join(keys, "customer_id", "left_anti").select(
+    """Orders whose non-NULL customer id matches no customer; every copy is kept.
+
+    Missing customer ids come from distinct ids, and orders are picked by a
+    semi join with that set, so orders are not shuffled by customer id.
+    """
+    return check_relationships(orders, "customer_id", customers, "customer_id").select(
         "order_id", "customer_id", "order_date", "status"
     )
 
@@ -356,19 +359,22 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose order or product does not exist, flagged per missing key.
 
-    The catalogue of products is joined as a broadcast once its size is
-    checked; order ids are matched with a shuffled join.
+    Missing ids are found from distinct ids only (item ids combined map-side,
+    anti-joined with the parents), and lines are then flagged by joining that
+    missing-id set, broadcast once counted small. Lines are never shuffled by
+    order or product id, so an order holding a large share of all lines does
+    not land in one task.
     """
-    order_keys = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    order_keys = order_keys.withColumn("_has_order", F.lit(True))
-    product_keys = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    product_keys = product_keys.withColumn("_has_product", F.lit(True))
+    def missing(col: str, parent: DataFrame, flag: str) -> DataFrame:
+        return missing_keys(items, col, parent, col).withColumn(flag, F.lit(True))
+
     cols = ["order_item_id", "order_id", "product_id", "quantity", "unit_price"]
-    flagged = join_bounded(items.select(*cols).join(order_keys, "order_id", "left"), product_keys, "product_id", "left")
-    missing_order = F.col("order_id").isNotNull() & F.col("_has_order").isNull()
-    missing_product = F.col("product_id").isNotNull() & F.col("_has_product").isNull()
+    flagged = join_bounded(items.select(*cols), missing("order_id", orders, "missing_order"), "order_id", "left")
+    flagged = join_bounded(flagged, missing("product_id", products, "missing_product"), "product_id", "left")
     return flagged.select(
-        *cols, missing_order.alias("missing_order"), missing_product.alias("missing_product")
+        *cols,
+        F.coalesce(F.col("missing_order"), F.lit(False)).alias("missing_order"),
+        F.coalesce(F.col("missing_product"), F.lit(False)).alias("missing_product"),
     ).where(F.col("missing_order") | F.col("missing_product"))
 
 

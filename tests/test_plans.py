@@ -65,3 +65,16 @@ def test_daily_partner_series_is_one_plan_without_day_loop(spark, sf001):
     assert plan.count("rule_snapshots.parquet") == 1
     assert plan.count("job_snapshots.parquet") == 1
     assert plan.count("visibility_updates.parquet") <= 2
+
+
+def test_orphan_quarantines_never_shuffle_lines_by_key(spark, sf001):
+    # order lines and orders meet only through distinct ids and a broadcast missing-id set
+    from marketlens.sources.tables import scan_table
+
+    items = scan_table(spark, sf001, "shop_order_items")
+    orders = scan_table(spark, sf001, "shop_orders")
+    products = scan_table(spark, sf001, "shop_products")
+    customers = scan_table(spark, sf001, "shop_customers")
+    for df in (shop.orphan_order_items(items, orders, products), shop.orphan_orders(orders, customers)):
+        plan = _plan(df)
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
