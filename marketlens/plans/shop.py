@@ -83,8 +83,11 @@ def stage_products(raw: DataFrame) -> DataFrame:
 def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order: lines, units, gross revenue, and net revenue of completed orders.
 
-    Lines are summed per order first; every order row then takes its order's
-    sums, so a repeated order row doubles its lines as a join would. Net
+    Lines are summed per order and copies of an order row are counted, both
+    combined map-side; each distinct order row then meets its order's sums
+    once and scales them by its number of copies. This equals joining every
+    copy to every line (a repeated order row doubles its lines), but no key
+    held by many rows, lines or copies, is ever shuffled row by row. Net
     revenue is the gross for status ``completed`` (NULL without lines) and 0
     for any other status.
     """
@@ -94,15 +97,13 @@ def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.sum("gross_item_revenue").alias("_gross"),
     )
     keys = ["order_id", "customer_id", "order_date", "status"]
-    rolled = (
-        orders.select(*keys)
-        .join(per_order, "order_id", "left")
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("item_count"),
-            F.sum("_units").cast("bigint").alias("total_units"),
-            F.sum("_gross").cast("decimal(31,2)").alias("gross_order_revenue"),
-        )
+    copies = orders.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    k = F.col("_k")
+    rolled = copies.join(per_order, "order_id", "left").select(
+        *keys,
+        (F.coalesce(F.col("_lines"), F.lit(0)) * k).cast("bigint").alias("item_count"),
+        (F.col("_units") * k).cast("bigint").alias("total_units"),
+        (F.col("_gross") * k).cast("decimal(31,2)").alias("gross_order_revenue"),
     )
     net = F.when(F.col("status") == "completed", F.col("gross_order_revenue")).otherwise(
         F.lit(0).cast("decimal(31,2)")
@@ -117,8 +118,10 @@ def customer_order_history(customers: DataFrame, orders_revenue: DataFrame) -> D
     """Per staged customer row: completed-order dates, order counts by status,
     lifetime net revenue and mean completed order value (0 when none).
 
-    Orders are rolled up per customer id before the join; the customer side
-    then sums those roll-ups, so a repeated customer row doubles its orders.
+    Orders are rolled up per customer id and copies of a customer row are
+    counted, both combined map-side; each distinct customer row meets its
+    roll-up once and scales counts and sums by its copies, so a repeated
+    customer row doubles its orders while its dates and mean stay the same.
     """
     done = F.col("status") == "completed"
     per_customer = orders_revenue.groupBy("customer_id").agg(
@@ -132,17 +135,23 @@ def customer_order_history(customers: DataFrame, orders_revenue: DataFrame) -> D
         F.sum(F.when(done, F.col("net_order_revenue"))).alias("_done_net"),
         F.count(F.when(done, F.col("net_order_revenue"))).alias("_done_n"),
     )
-    joined = customers.select(*CUSTOMER_KEYS).join(per_customer, "customer_id", "left")
-    zero = F.lit(0).cast("bigint")
-    mean = F.try_divide(F.sum("_done_net"), F.sum("_done_n"))
-    return joined.groupBy(*CUSTOMER_KEYS).agg(
-        F.min("_first").alias("first_order_date"),
-        F.max("_last").alias("last_order_date"),
-        F.coalesce(F.sum("_total"), zero).alias("total_orders"),
-        F.coalesce(F.sum("_completed"), zero).alias("completed_orders"),
-        F.coalesce(F.sum("_refunded"), zero).alias("refunded_orders"),
-        F.coalesce(F.sum("_cancelled"), zero).alias("cancelled_orders"),
-        F.coalesce(F.sum("_net"), F.lit(0)).cast("decimal(38,2)").alias("lifetime_revenue"),
+    copies = customers.groupBy(*CUSTOMER_KEYS).agg(F.count(F.lit(1)).alias("_k"))
+    joined = copies.join(per_customer, "customer_id", "left")
+    k = F.col("_k")
+
+    def times_k(col: str):
+        return (F.coalesce(F.col(col), F.lit(0)) * k).cast("bigint")
+
+    mean = F.try_divide(F.col("_done_net"), F.col("_done_n"))
+    return joined.select(
+        *CUSTOMER_KEYS,
+        F.col("_first").alias("first_order_date"),
+        F.col("_last").alias("last_order_date"),
+        times_k("_total").alias("total_orders"),
+        times_k("_completed").alias("completed_orders"),
+        times_k("_refunded").alias("refunded_orders"),
+        times_k("_cancelled").alias("cancelled_orders"),
+        F.coalesce(F.col("_net") * k, F.lit(0)).cast("decimal(38,2)").alias("lifetime_revenue"),
         F.coalesce(mean, F.lit(0)).cast("decimal(35,6)").alias("avg_completed_order_value"),
     )
 
