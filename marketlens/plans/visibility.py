@@ -153,6 +153,9 @@ def partner_visibility_report(
     group and feed type, with a subtotal per country group; sorted with details
     before each subtotal."""
     jobs = snapshots.where(F.col("unixtime").between(start, end) & (F.col("feed_id") != excluded_feed))
+    # the report counts distinct jobs: collapse hourly rows and copies map-side
+    # before any join, so a job with very many snapshot rows is one row per key
+    jobs = jobs.select("job_id", "country", "feed_type", "feed_id").distinct()
     jobs = join_bounded(jobs, feeds, "feed_id", "left_semi")
     jobs = jobs.join(blocked.select("job_id"), "job_id", "left_semi")
     return _count_with_subtotals(jobs, []).orderBy(
@@ -209,9 +212,10 @@ def _daily_parts(
     hidden = ups.where(F.col("visibility") == HIDDEN).select(
         "job_id", "unixtime", F.explode("rule_ids").alias("_rule")
     )
+    # distinct before the join: copies of one update would otherwise form a hot (job, time) key
     hidden = hidden.select("job_id", "unixtime", try_bigint("_rule").alias("rule_id")).where(
         F.col("rule_id").isNotNull()
-    )
+    ).distinct()
     matched = newest.join(hidden, ["job_id", "unixtime"], "inner").select("day", "job_id", "rule_id")
     matched = join_bounded(matched, block_ids, ["day", "rule_id"], "left_semi").distinct()
     blocked = matched.select("day", "job_id").distinct()
@@ -229,7 +233,7 @@ def _daily_parts(
     feeds = feeds.select("day", F.explode("feed_ids").alias("feed_id")).where(F.col("feed_id").isNotNull()).distinct()
 
     jobs = snapshots.where(F.col("unixtime").between(first_start, last_end) & (F.col("feed_id") != excluded_feed))
-    jobs = jobs.withColumn("day", epoch_day("unixtime"))
+    jobs = jobs.select(epoch_day("unixtime").alias("day"), "job_id", "country", "feed_type", "feed_id").distinct()
     jobs = join_bounded(jobs, feeds, ["day", "feed_id"], "left_semi")
     jobs = jobs.join(blocked, ["day", "job_id"], "left_semi")
     return {"blocking": block, "matched": matched, "jobs": jobs}
