@@ -121,3 +121,16 @@ def test_revenue_incremental_resumes(spark, odd, scratch):
     _stage(files[1:3], landing)
     df = revenue_incremental.stream_revenue(spark, landing, base, "job_revenue_daily-*.parquet", 1)
     assert_same(df, revenue.REVENUE_PER_JOB_ALL_WEEKS_SQL, odd)
+
+
+def test_state_counts_a_large_group_of_copies(spark, scratch):
+    # one update repeated 600 times holds most of the batch; it must count as 600 tied rows
+    rows = [(100, 1, 5, 0, ["7"], "US")] * 600 + [(100, 1, 5, 1, ["8"], "US"), (99, 1, 5, 2, [], "US")]
+    rows += [(50 + i, 2 + i, 5, 1, None, None) for i in range(200)]
+    ups = spark.createDataFrame(
+        rows, "unixtime long, job_id long, feed_id long, visibility int, rule_ids array<string>, current_country string")
+    state = f"{scratch}/state"
+    visibility_state.merge_batch(spark, state, ups, 0)
+    visibility_state.merge_batch(spark, state, ups.where("unixtime >= 100"), 1)
+    got = {r.job_id: (r.last_unixtime, r.tied_updates) for r in visibility_state.read_state(spark, state).collect()}
+    assert got[1] == (100, 601 + 601) and len(got) == 201
