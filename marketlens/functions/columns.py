@@ -67,15 +67,18 @@ def ratio_text(num, den, digits: int = 4) -> Column:
 def ratio_rounded(num, den, digits: int = 4, then_divide_by: int = 1) -> Column:
     """``round(num / den, digits) / then_divide_by`` of two integers as a double.
 
-    The exact quotient is rounded half away from zero; the result is the
-    double nearest the rounded decimal (divided by ``then_divide_by``). NULL
-    when either side is NULL or ``den`` is 0.
+    The exact quotient is rounded half away from zero to ``digits`` decimals;
+    the double of that rounded value is then divided by ``then_divide_by``, in
+    that order. NULL when either side is NULL or ``den`` is 0.
     """
     n, d = _c(num).cast("bigint"), _c(den).cast("bigint")
     scale = 10**digits
     units = _rounded_units(n, d, scale)
     signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
-    return F.when(d != 0, signed.cast("double") / float(scale * then_divide_by))
+    rounded = signed.cast("double") / float(scale)  # the double of the rounded decimal
+    if then_divide_by != 1:
+        rounded = rounded / float(then_divide_by)
+    return F.when(d != 0, rounded)
 
 
 def date_parse(col, pattern: str) -> Column:

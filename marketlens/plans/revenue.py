@@ -109,7 +109,7 @@ def _revenue_sql(where: str) -> str:
     return f"""
 SELECT week, occupation, country, revenue_cents, job_count,
        CASE WHEN job_count = 0 OR revenue_cents IS NULL THEN NULL
-            ELSE sign(revenue_cents) * ((abs(revenue_cents) * 20000 + job_count) // (2 * job_count)) / 1000000.0
+            ELSE (sign(revenue_cents) * ((abs(revenue_cents) * 20000 + job_count) // (2 * job_count)) / 10000.0) / 100.0
        END AS revenue_per_job
 FROM (
   SELECT CAST(date_trunc('week', CAST(day AS DATE)) AS DATE) AS week, occupation, country,
