@@ -69,4 +69,5 @@ def stream_revenue(spark: SparkSession, folder: str, base: str, glob: str | None
 
 
 def run_revenue_per_job_incremental(spark: SparkSession, source: str) -> DataFrame:
-    return stream_revenue(spark, source, job_dir(spark, "revenue_per_job_incremental", source))
+    # layout 2: revenue per job rounded, then divided by 100
+    return stream_revenue(spark, source, job_dir(spark, "revenue_per_job_incremental", source, "2"))
