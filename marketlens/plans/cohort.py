@@ -59,6 +59,37 @@ def qualified_cohort(
     return resumes.where(cond).select("account_id").distinct()
 
 
+QUALIFIED_COHORT_QUERY = """
+SELECT DISTINCT account_id FROM {view}
+WHERE date >= CAST(:since AS DATE) AND country = :country AND searchable = :searchable
+  AND degree RLIKE :degree AND last_title RLIKE :title AND NOT last_title RLIKE :exclude_title
+"""
+
+
+def qualified_cohort_sql(
+    resumes: DataFrame,
+    view: str = "resumes",
+    country: str = COUNTRY,
+    since: str = RESUMES_SINCE,
+    degree: str = DEGREE_PATTERN,
+    title: str = TITLE_PATTERN,
+    exclude_title: str = EXCLUDED_TITLE_PATTERN,
+) -> DataFrame:
+    """The cohort through the SQL API: one query text with named parameters
+    bound by ``spark.sql(..., args=...)``. Values are bound, not spliced into
+    the text, so patterns need no quoting; the plan equals the DataFrame form."""
+    resumes.createOrReplaceTempView(view)
+    args = {
+        "since": since,
+        "country": country,
+        "searchable": SEARCHABLE,
+        "degree": degree,
+        "title": title,
+        "exclude_title": exclude_title,
+    }
+    return resumes.sparkSession.sql(QUALIFIED_COHORT_QUERY.format(view=view), args=args)
+
+
 def report_impressions(
     impressions: DataFrame,
     since,

@@ -102,3 +102,14 @@ def test_weekly_reach_from_daily_sketches(spark, odd):
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert (est[k] == 0) if n == 0 else abs(est[k] - n) <= 0.05 * n
+
+
+def test_cohort_through_sql_with_named_parameters(spark, odd):
+    resumes = spark.read.parquet(f"{odd}/resumes.parquet")
+    via_sql = sorted(r.account_id or -1 for r in c.qualified_cohort_sql(resumes, view="resumes_params").collect())
+    via_df = sorted(r.account_id or -1 for r in c.qualified_cohort(resumes).collect())
+    assert via_sql == via_df and via_df
+    # another binding of the same text gives the same rows as the DataFrame form with those values
+    other = c.qualified_cohort_sql(resumes, view="resumes_params", title="a", degree="e", exclude_title="zz")
+    same = c.qualified_cohort(resumes, title="a", degree="e", exclude_title="zz")
+    assert sorted(r.account_id or -1 for r in other.collect()) == sorted(r.account_id or -1 for r in same.collect())
