@@ -113,3 +113,35 @@ def test_cohort_through_sql_with_named_parameters(spark, odd):
     other = c.qualified_cohort_sql(resumes, view="resumes_params", title="a", degree="e", exclude_title="zz")
     same = c.qualified_cohort(resumes, title="a", degree="e", exclude_title="zz")
     assert sorted(r.account_id or -1 for r in other.collect()) == sorted(r.account_id or -1 for r in same.collect())
+
+
+def test_reports_under_a_hot_account(spark):
+    # made-up impressions: account 1 holds a third of all rows and is in the cohort
+    import random
+
+    rnd = random.Random(7)
+    d, ts = dt.date(2025, 1, 10), dt.datetime(2025, 1, 10)
+    rows = []
+    for i in range(3000):
+        account = 1 if i % 3 == 0 else rnd.randint(2, 400)
+        clicked = rnd.choice([0, 1, None])
+        device = rnd.choice(["desktop", "mobile"])
+        rows.append((d, account, rnd.randint(1, 30), "us", rnd.choice(["control", "test_a"]), clicked, device, "t", ts))
+    imp = spark.createDataFrame(
+        rows, "date date, account_id long, title_id long, country string, grp string, clicked int, device string, "
+        "title string, logged_at timestamp")
+    members = {1} | set(range(2, 60))
+    cohort_df = spark.createDataFrame([(a,) for a in members], "account_id long")
+    got = {(r.title_id, r.device): r for r in c.title_ctr_by_device(imp, cohort_df, as_of="2025-02-01").collect()}
+    want = {}
+    for _, acc, title, _, _, clicked, device, _, _ in rows:
+        w = want.setdefault((title, device), [0, 0, 0, 0])
+        q = acc in members
+        w[0] += q
+        w[1] += (clicked or 0) if q else 0
+        w[2] += 1
+        w[3] += clicked or 0
+    assert set(got) == set(want)
+    for key, (qr, qc, ar, ac) in want.items():
+        r = got[key]
+        assert (r.qualified_rows, r.qualified_clicks, r.all_rows, r.all_clicks) == (qr, qc, ar, ac)
