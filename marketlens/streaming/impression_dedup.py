@@ -1,9 +1,10 @@
 """Streaming ingest of impressions into a date-partitioned table without exact repeats.
 
 A micro-batch is first deduplicated on all columns (NULL equal to NULL), then
-anti-joined with the rows already stored for the dates it touches, so a copy
-arriving days after the first is dropped too; the stored table itself is the
-index of seen rows, and no unbounded streaming state is kept. Rows are stored
+anti-joined with the rows already stored for the dates it touches (by row hash
+first, column by column only where a hash matches), so a copy arriving days
+after the first is dropped too; the stored table itself is the index of seen
+rows, and no unbounded streaming state is kept. Rows are stored
 under ``date=<d>/batch_id=<n>``: a replayed batch recomputes the same new rows
 (it excludes only its own earlier output when matching) and overwrites its own
 partitions, so a restart never duplicates or loses rows.
@@ -36,16 +37,27 @@ def _row_hash():
 
 
 def new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, dates: list) -> DataFrame:
-    """Distinct rows of the batch that no other batch has stored yet."""
+    """Distinct rows of the batch that no other batch has stored yet.
+
+    Stored rows are first matched on (date, row hash) alone, which reads two
+    columns of the touched date partitions: rows whose hash is not stored are
+    new. Only rows whose hash is already stored are compared column by column
+    (NULL equal to NULL) with the stored rows of those hashes, so the result is
+    exact even under a hash collision, and the full-width read is skipped by
+    AQE when no hash matches.
+    """
     fresh = batch.dropDuplicates(COLUMNS).withColumn("_row_hash", _row_hash())
     stored = read_partitions(
         spark, table, STORED_SCHEMA, F.col("date").isin(dates) & (F.col("batch_id") != batch_id)
     )
-    same = [fresh[c].eqNullSafe(stored[c]) for c in COLUMNS]
-    cond = (fresh["_row_hash"] == stored["_row_hash"]) & (fresh["date"] == stored["date"])
-    for c in same:
-        cond = cond & c
-    return fresh.join(stored, cond, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    hashes = stored.select("date", "_row_hash").distinct()
+    unseen = fresh.join(hashes, ["date", "_row_hash"], "left_anti")
+    candidates = fresh.join(hashes, ["date", "_row_hash"], "left_semi")
+    same = (candidates["_row_hash"] == stored["_row_hash"]) & (candidates["date"] == stored["date"])
+    for c in COLUMNS:
+        same = same & candidates[c].eqNullSafe(stored[c])
+    collided = candidates.join(stored, same, "left_anti")
+    return unseen.unionByName(collided).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 ROWS_PER_FILE = 5_000_000  # target rows per stored file

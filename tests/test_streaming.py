@@ -134,3 +134,14 @@ def test_state_counts_a_large_group_of_copies(spark, scratch):
     visibility_state.merge_batch(spark, state, ups.where("unixtime >= 100"), 1)
     got = {r.job_id: (r.last_unixtime, r.tied_updates) for r in visibility_state.read_state(spark, state).collect()}
     assert got[1] == (100, 601 + 601) and len(got) == 201
+
+
+def test_dedup_stays_exact_when_every_hash_collides(spark, odd, scratch, monkeypatch):
+    # a constant hash makes every stored row a candidate: rows must be told apart column by column
+    monkeypatch.setattr(impression_dedup, "_row_hash", lambda: F.lit(7).cast("bigint"))
+    batch = scan_table(spark, odd, "impressions")
+    first, second = batch.where("device = 'mobile'"), batch
+    table = f"{scratch}/t"
+    impression_dedup.process_batch(spark, first, 0, table)
+    impression_dedup.process_batch(spark, second, 1, table)
+    assert_same(impression_dedup.rows_per_date_device(spark, table), DEDUP_SQL, odd)
