@@ -79,3 +79,45 @@ def distinct_values(df: DataFrame, col: str) -> list:
 
 def batch_literal(batch_id: int):
     return F.lit(batch_id).cast("bigint")
+
+
+def merge_into_partitions(
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    partition_col: str,
+    partials: DataFrame,
+    batch_id: int,
+    keys: list[str],
+    sums: list[str],
+) -> list:
+    """Fold a batch's partial sums into the touched partitions of ``table``.
+
+    Every partition records the last batch merged into it (``last_batch``). A
+    partition that already holds this batch (a replay after a failure) is left
+    alone; the others are rewritten as the sums of their stored rows and the
+    batch's rows per ``keys``. Structured Streaming only replays the last
+    batch, so this is exactly-once, and a partition's size stays bounded by its
+    distinct keys however many batches have touched it. Sums skip NULLs and
+    stay NULL when every value is NULL. Returns the touched partition values.
+    """
+    touched = distinct_values(partials, partition_col)
+    if not touched:
+        return []
+    stored = read_partitions(spark, table, schema, F.col(partition_col).isin(touched))
+    done = {
+        r[0]
+        for r in stored.groupBy(partition_col).agg(F.max("last_batch").alias("_b"))
+        .where(F.col("_b") >= batch_id).collect()
+    }
+    todo = [v for v in touched if v not in done]
+    if todo:
+        keep = F.col(partition_col).isin(todo)
+        rows = stored.where(keep).drop("last_batch").unionByName(partials.where(keep))
+        merged = rows.groupBy(partition_col, *keys).agg(*[F.sum(c).alias(c) for c in sums])
+        merged = merged.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+        # materialise before replacing the partitions it was read from
+        merged = merged.checkpoint(eager=True)
+        order = [f.split()[0] for f in schema.split(",")]
+        overwrite_partitions(merged.select(*order).repartition(partition_col), table, [partition_col])
+    return touched

@@ -1,11 +1,13 @@
 """Incremental weekly revenue per job, kept current as daily revenue rows arrive.
 
 A micro-batch is reduced to partial sums per (week, occupation, country,
-job_hash) and written to a ledger partitioned by (week, batch_id); a replayed
-batch overwrites its own partitions. The report table, partitioned by week, is
-recomputed from the ledger for the weeks the batch touched: keeping job hashes
-in the ledger is what lets distinct job counts be recomputed exactly when a
-week receives more rows. Other weeks are never rewritten.
+job_hash) and folded into a ledger partitioned by week: each touched week is
+rewritten as the sums of its stored rows and the batch's, and records the last
+batch merged into it, so a replayed batch is not counted twice and a week's
+ledger stays bounded by its distinct jobs. The report table, partitioned by
+week, is then recomputed from the ledger for the touched weeks only: keeping
+job hashes in the ledger is what lets distinct job counts be recomputed
+exactly when a week receives more rows. Other weeks are never rewritten.
 """
 
 from __future__ import annotations
@@ -16,21 +18,26 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ratio_rounded
 from marketlens.plans.revenue import revenue_by_occupation
 from marketlens.session import job_dir, prepare_session, work_dir
-from marketlens.streaming.common import distinct_values, overwrite_partitions, read_table_stream, run_available
+from marketlens.streaming.common import (
+    merge_into_partitions,
+    overwrite_partitions,
+    read_table_stream,
+    run_available,
+)
 
-LEDGER_SCHEMA = "occupation string, country string, job_hash string, revenue_cents bigint, week date, batch_id bigint"
+LEDGER_SCHEMA = (
+    "occupation string, country string, job_hash string, revenue_cents bigint, last_batch bigint, week date"
+)
 REPORT_SCHEMA = (
     "occupation string, country string, revenue_cents bigint, job_count bigint, revenue_per_job double, week date"
 )
 
 
-def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
+def batch_partials(batch: DataFrame) -> DataFrame:
     return (
         revenue_by_occupation(batch)
         .groupBy("week", "occupation", "country", "job_hash")
         .agg(F.sum("revenue_cents").alias("revenue_cents"))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .select("occupation", "country", "job_hash", "revenue_cents", "week", "batch_id")
     )
 
 
@@ -44,9 +51,10 @@ def weeks_from_ledger(ledger: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: str, report: str) -> None:
-    partials = batch_partials(batch, batch_id)
-    overwrite_partitions(partials.repartition("week"), ledger, ["week", "batch_id"])
-    weeks = distinct_values(partials, "week")
+    weeks = merge_into_partitions(
+        spark, ledger, LEDGER_SCHEMA, "week", batch_partials(batch), batch_id,
+        keys=["occupation", "country", "job_hash"], sums=["revenue_cents"],
+    )
     if not weeks:
         return
     touched = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("week").isin(weeks))
@@ -69,5 +77,5 @@ def stream_revenue(spark: SparkSession, folder: str, base: str, glob: str | None
 
 
 def run_revenue_per_job_incremental(spark: SparkSession, source: str) -> DataFrame:
-    # layout 2: revenue per job rounded, then divided by 100
-    return stream_revenue(spark, source, job_dir(spark, "revenue_per_job_incremental", source, "2"))
+    # layout 3: ledger merged per week with the last merged batch
+    return stream_revenue(spark, source, job_dir(spark, "revenue_per_job_incremental", source, "3"))

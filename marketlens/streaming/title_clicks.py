@@ -1,13 +1,12 @@
 """Streaming daily impressions and clicks per title and device.
 
 Each micro-batch is aggregated to partial counts per (date, title, device) and
-written to a ledger partitioned by (month, batch_id); a replayed batch
-overwrites its own partitions. The daily table, partitioned by month, is then
-recomputed from the ledger for the dates the batch touched only (months prune
-the files, the date filter the rows). Month partitions keep the file count per
-batch low even when late rows touch many days. A row counts
-under its own event date however late it arrives, and no state store with a
-watermark is needed, so no late row is ever dropped.
+folded into the daily table, partitioned by month: only the months the batch
+touches are rewritten, each as the sums of its stored rows and the batch's.
+A month records the last batch merged into it, so a replayed batch is not
+counted twice. A row counts under its own event date however late it
+arrives, and no state store with a watermark is needed, so no late row is
+ever dropped.
 """
 
 from __future__ import annotations
@@ -16,18 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import job_dir, prepare_session, work_dir
-from marketlens.streaming.common import (
-    distinct_values,
-    overwrite_partitions,
-    read_partitions,
-    read_table_stream,
-    run_available,
-)
+from marketlens.streaming.common import merge_into_partitions, read_table_stream, run_available
 
-LEDGER_SCHEMA = (
-    "date date, title_id bigint, device string, impressions bigint, clicks bigint, month date, batch_id bigint"
+TABLE_SCHEMA = (
+    "date date, title_id bigint, device string, impressions bigint, clicks bigint, last_batch bigint, month date"
 )
-RESULT_SCHEMA = "date date, title_id bigint, device string, impressions bigint, clicks bigint, month date"
 
 
 def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -38,24 +30,13 @@ def batch_partials(batch: DataFrame, batch_id: int) -> DataFrame:
     ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: str, result: str) -> None:
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
     partials = batch_partials(batch, batch_id).withColumn("month", F.trunc("date", "month"))
-    partials = partials.select("date", "title_id", "device", "impressions", "clicks", "month", "batch_id")
-    overwrite_partitions(partials.repartition("month"), ledger, ["month", "batch_id"])
-    dates = distinct_values(batch, "date")
-    if not dates:
-        return
-    months = sorted({d.replace(day=1) for d in dates})
-    stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    touched = stored.where(F.col("month").isin(months) & F.col("date").isin(dates))
-    daily = touched.groupBy("date", "title_id", "device").agg(
-        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
+    partials = partials.select("month", "date", "title_id", "device", "impressions", "clicks")
+    merge_into_partitions(
+        spark, table, TABLE_SCHEMA, "month", partials, batch_id,
+        keys=["date", "title_id", "device"], sums=["impressions", "clicks"],
     )
-    # rewrite whole touched months: untouched dates of those months are carried over
-    previous = read_partitions(spark, result, RESULT_SCHEMA, F.col("month").isin(months) & ~F.col("date").isin(dates))
-    fresh = daily.withColumn("month", F.trunc("date", "month")).unionByName(previous)
-    fresh = fresh.checkpoint(eager=True)
-    overwrite_partitions(fresh.repartition("month"), result, ["month"])
 
 
 def stream_title_clicks(spark: SparkSession, folder: str, base: str, glob: str | None = None,
@@ -64,17 +45,17 @@ def stream_title_clicks(spark: SparkSession, folder: str, base: str, glob: str |
     the daily table."""
     prepare_session(spark)
     work_dir(spark)
-    ledger, result = f"{base}/ledger", f"{base}/daily"
+    table = f"{base}/daily"
     stream = read_table_stream(spark, folder, "impressions", glob, max_files_per_trigger)
-    run_available(stream, lambda df, bid: process_batch(spark, df, bid, ledger, result), f"{base}/checkpoint")
-    return spark.read.schema(RESULT_SCHEMA).parquet(result).select(
+    run_available(stream, lambda df, bid: process_batch(spark, df, bid, table), f"{base}/checkpoint")
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(
         "date", "title_id", "device", "impressions", "clicks"
     )
 
 
 def run_title_clicks_stream(spark: SparkSession, source: str) -> DataFrame:
-    # layout 2: ledger and daily table partitioned by month
-    return stream_title_clicks(spark, source, job_dir(spark, "title_clicks_stream", source, "2"))
+    # layout 3: one merged daily table partitioned by month, with the last merged batch
+    return stream_title_clicks(spark, source, job_dir(spark, "title_clicks_stream", source, "3"))
 
 
 # DuckDB SQL of the final daily table: the same aggregate over the whole table read at once.

@@ -145,3 +145,23 @@ def test_dedup_stays_exact_when_every_hash_collides(spark, odd, scratch, monkeyp
     impression_dedup.process_batch(spark, first, 0, table)
     impression_dedup.process_batch(spark, second, 1, table)
     assert_same(impression_dedup.rows_per_date_device(spark, table), DEDUP_SQL, odd)
+
+
+def test_replayed_batches_are_not_counted_twice(spark, odd, scratch):
+    imp = scan_table(spark, odd, "impressions")
+    table = f"{scratch}/clicks"
+    title_clicks.process_batch(spark, imp.where("device = 'mobile'"), 0, table)
+    title_clicks.process_batch(spark, imp.where("device = 'desktop'"), 1, table)
+    title_clicks.process_batch(spark, imp.where("device = 'desktop'"), 1, table)  # replay of the last batch
+
+    daily = spark.read.schema(title_clicks.TABLE_SCHEMA).parquet(table).select(
+        "date", "title_id", "device", "impressions", "clicks")
+    assert_same(daily, TITLE_CLICKS_SQL, odd)
+    daily_rev = scan_table(spark, odd, "job_revenue_daily")
+    ledger, report = f"{scratch}/ledger", f"{scratch}/weekly"
+    revenue_incremental.process_batch(spark, daily_rev.where("day < '2023-08-20'"), 0, ledger, report)
+    revenue_incremental.process_batch(spark, daily_rev.where("day >= '2023-08-20'"), 1, ledger, report)
+    revenue_incremental.process_batch(spark, daily_rev.where("day >= '2023-08-20'"), 1, ledger, report)
+    weekly = spark.read.schema(revenue_incremental.REPORT_SCHEMA).parquet(report).select(
+        "week", "occupation", "country", "revenue_cents", "job_count", "revenue_per_job")
+    assert_same(weekly, revenue.REVENUE_PER_JOB_ALL_WEEKS_SQL, odd)
