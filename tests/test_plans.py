@@ -78,3 +78,15 @@ def test_orphan_quarantines_never_shuffle_lines_by_key(spark, sf001):
     for df in (shop.orphan_order_items(items, orders, products), shop.orphan_orders(orders, customers)):
         plan = _plan(df)
         assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_join_bounded_falls_back_to_a_shuffle_above_the_bound(spark):
+    from marketlens.operators.relational import join_bounded
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    below = _plan(join_bounded(big, small, "k", "inner", max_rows=10))
+    above = _plan(join_bounded(big, small, "k", "inner", max_rows=9))
+    assert "BroadcastHashJoin" in below
+    assert "BroadcastHashJoin" not in above and "SortMergeJoin" in above
+    assert join_bounded(big, small, "k", "inner", max_rows=9).count() == 10
