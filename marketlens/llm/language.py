@@ -156,8 +156,8 @@ def _ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], n_labels: int, t: Trai
 
 
 def train(labelled: DataFrame, t: Training = Training()) -> Model:
-    """Learn from ``labelled`` (text, lang); rows without text or language are left out."""
-    usable = only(labelled, "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    """Learn from ``labelled`` (doc_id, text, lang); rows without text or language are left out."""
+    usable = only(labelled, "doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts, n_texts = document_frequencies(usable)
     idf = np.log((n_texts + 1) / (counts + 1)) + 1
 
@@ -171,7 +171,10 @@ def train(labelled: DataFrame, t: Training = Training()) -> Model:
                     out.append((lang, features.astype("<u4").tobytes(), (n / max(n.sum(), 1)).astype("<f4").tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["lang", "features", "shares"])
 
-    sample = usable.orderBy(F.xxhash64("text"), "lang").limit(t.rows)
+    # the smallest hashes are found first, so that no text beyond the sample is moved
+    draw = F.xxhash64("doc_id", "lang")
+    last = usable.select(draw.alias("draw")).orderBy("draw").limit(t.rows).agg(F.max("draw")).first()[0]
+    sample = usable.where(draw <= F.lit(last)).limit(t.rows)
     found = sample.mapInArrow(run, "lang string, features binary, shares binary").toPandas()
     languages = sorted(set(found.lang))
     if not languages:

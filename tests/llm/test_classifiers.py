@@ -15,8 +15,8 @@ ODD = [(1, None), (2, ""), (3, " 12 !!"), (4, "x" * 300_000), (5, "a"), (5, "a")
 
 
 def test_language_of_small_and_odd_texts(spark):
-    rows = [(t + f" {i}", lang, "x") for i in range(10) for lang, ts in (("de", GERMAN), ("en", ENGLISH)) for t in ts]
-    labelled = spark.createDataFrame([*rows, (None, "en", ""), ("ohne", None, "")], "text string, lang string, score string")
+    rows = [(len(t) * 100 + i, t + f" {i}", lang, "x") for i in range(10) for lang, ts in (("de", GERMAN), ("en", ENGLISH)) for t in ts]
+    labelled = spark.createDataFrame([*rows, (1, None, "en", ""), (None, "ohne", None, "")], "doc_id long, text string, lang string, score string")
     model = train(labelled, LanguageTraining(passes=10))
     docs = spark.createDataFrame([*ODD, (6, "Der Hund und die Schule"), (7, "THE DOG and the school")], "doc_id long, text string")
     out = {r.doc_id: r for r in identify(docs, model).collect()}
