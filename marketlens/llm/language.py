@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,6 +200,17 @@ def train(labelled: DataFrame, t: Training = Training()) -> Model:
     return model
 
 
+def _predicted(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the best language (or one past the last) and its probability for each text."""
+    found, n_letters = grams(texts)
+    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    if model.languages:
+        p = softmax(model.logits(found, len(texts)) / model.temperature)
+        best = np.where(n_letters > 0, p.argmax(axis=1), best)
+        score = np.where(n_letters > 0, p.max(axis=1), score)
+    return best, score
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """The language of every whole text of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -212,12 +224,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             for part in slices(batch, "text"):
-                found, n_letters = grams(part.column("text"))
-                best, score = np.full(len(part), len(names) - 1), np.zeros(len(part))
-                if model.languages:
-                    p = softmax(model.logits(found, len(part)) / model.temperature)
-                    best = np.where(n_letters > 0, p.argmax(axis=1), best)
-                    score = np.where(n_letters > 0, p.max(axis=1), score)
+                best, score = _predicted(part.column("text"), model)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"]
                 )
@@ -225,6 +232,19 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     return only(docs, "doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has a language that the model knows."""
+    bounded_batches(docs.sparkSession)
+
+    @F.pandas_udf("boolean")
+    def known(text: pd.Series) -> pd.Series:
+        batch = pa.record_batch({"text": pa.array(text, pa.string())})
+        best = [_predicted(part.column("text"), model)[0] for part in slices(batch, "text")]
+        return pd.Series(np.concatenate([*best, np.zeros(0, int)]) < len(model.languages))
+
+    return docs.where(known(docs["text"]))
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed fifth of all documents that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

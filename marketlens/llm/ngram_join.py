@@ -200,6 +200,13 @@ def link_documents(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame
     )
 
 
+def one_of_each_group(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``docs``, all columns, without those that link to a smaller doc_id."""
+    linked = link_documents(docs, how).where("doc_id != component_id").select("doc_id").distinct()
+    few = linked.count() <= BROADCAST_PAIRS
+    return docs.join(F.broadcast(linked) if few else linked, docs["doc_id"] == linked["doc_id"], "left_anti")
+
+
 def run_ngram_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return link_documents(scan_table(spark, sf_dir, "documents"), Similarity(words=3, percent=90))

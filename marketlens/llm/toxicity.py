@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -189,6 +190,17 @@ def _loaded(model: str) -> tuple[Windows, np.ndarray, np.ndarray]:
     return Windows(m["toxic"].encode("latin-1"), m["ordinary"].encode("latin-1")), is_hit, np.array(m["weights"])
 
 
+def _scores(texts: pa.Array, dumped: str) -> tuple[np.ndarray, np.ndarray]:
+    """Score and hits of each text."""
+    windows, is_hit, weights = _loaded(dumped)
+    cell, known = windows.cell, windows.known.get
+    hits, n_words = np.zeros(len(texts)), np.zeros(len(texts))
+    for i, text in enumerate(texts.to_pylist()):
+        cells = [known(w) or cell(w) for w in words_of(text)]
+        hits[i], n_words[i] = is_hit[cells].sum() if cells else 0, len(cells)
+    return 1 / (1 + np.exp(-np.clip(features(hits, n_words) @ weights, -30, 30))), hits
+
+
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -200,16 +212,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     dumped = model.dump()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, is_hit, weights = _loaded(dumped)
-        cell, known = windows.cell, windows.known.get
         for batch in batches:
             for part in slices(batch, "text"):
-                hits, n_words = np.zeros(len(part)), np.zeros(len(part))
-                for i, text in enumerate(part.column("text").to_pylist()):
-                    words = words_of(text)
-                    cells = [known(w) or cell(w) for w in words]
-                    hits[i], n_words[i] = is_hit[cells].sum() if cells else 0, len(words)
-                score = 1 / (1 + np.exp(-np.clip(features(hits, n_words) @ weights, -30, 30)))
+                score, hits = _scores(part.column("text"), dumped)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(hits.astype(np.int64))],
                     names=["doc_id", "score", "predicted", "n_hits"],
@@ -218,6 +223,18 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return only(docs, "doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int, n_hits long")
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text is not predicted toxic."""
+    bounded_batches(docs.sparkSession)
+    dumped = model.dump()
+
+    @F.pandas_udf("boolean")
+    def fine(text: pd.Series) -> pd.Series:
+        return pd.Series(_scores(pa.array(text, pa.string()), dumped)[0] < 0.5)
+
+    return docs.where(fine(docs["text"]))
+
+
 def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, by a model of labelled documents that are not held out."""
     docs = scan_table(spark, sf_dir, "documents")
