@@ -68,10 +68,8 @@ def common_ngrams(docs: DataFrame, how: Similarity) -> np.ndarray:
         counts = np.zeros(slots, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                for grams in ngram_sets(part.column("text"), how.words):
-                    counts += np.bincount(grams >> np.uint64(64 - _ORDER_BITS), minlength=slots) if len(grams) > slots // 8 else 0
-                    if len(grams) <= slots // 8:
-                        np.add.at(counts, grams >> np.uint64(64 - _ORDER_BITS), 1)
+                grams = np.concatenate([*ngram_sets(part.column("text"), how.words)])
+                counts += np.bincount((grams >> np.uint64(64 - _ORDER_BITS)).astype(np.int64), minlength=slots)
         usual = counts.mean()
         out = np.flatnonzero(counts > max(2, usual + 5 * usual**0.5))
         yield pa.RecordBatch.from_arrays([pa.array(out), pa.array(counts[out])], names=["slot", "n"])
