@@ -40,7 +40,8 @@ class Similarity:
 
 
 _ORDER_BITS = 20
-_SKETCH_LONGS = 16
+#: words of the parity sketches: a short one that travels with every entry, and a long one for whole pairs
+_SKETCH, _LONG_SKETCH = 16, 64
 #: pairs (16 bytes each) that may be sent to every task; more are joined by a shuffle
 BROADCAST_PAIRS = 1_000_000
 
@@ -87,32 +88,35 @@ def describe_sets(docs: DataFrame, how: Similarity) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, digests, prefixes, sketches = [], [], [], []
+                sizes, digests, prefixes, sketches, long_sketches = [], [], [], [], []
                 for grams in ngram_sets(part.column("text"), how.words):
                     size = len(grams)
                     order = np.argsort(levels[grams >> np.uint64(64 - _ORDER_BITS)], kind="stable")
                     prefix = size - -(-how.percent * size // 100) + 1 if size else 0
-                    odd = np.bincount(grams & np.uint64(64 * _SKETCH_LONGS - 1), minlength=64 * _SKETCH_LONGS) & 1
+                    odd = np.bincount((grams & np.uint64(64 * _LONG_SKETCH - 1)).astype(np.int64), minlength=64 * _LONG_SKETCH) & 1
+                    bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
                     sizes.append(size)
                     digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
                     prefixes.append(grams[order[:prefix]].view(np.int64))
-                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    sketches.append(np.bitwise_xor.reduce(bits.reshape(-1, _SKETCH)))
+                    long_sketches.append(bits)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                         pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                        pa.array(long_sketches, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "digest", "prefix", "sketch"],
+                    names=["doc_id", "n_shingles", "digest", "prefix", "sketch", "long_sketch"],
                 )
 
-    kind = "doc_id long, n_shingles long, digest binary, prefix array<long>, sketch array<long>"
+    kind = "doc_id long, n_shingles long, digest binary, prefix array<long>, sketch array<long>, long_sketch array<long>"
     return only(docs, "doc_id", "text").mapInArrow(run, kind)
 
 
-def _may_link(how: Similarity, x: str, y: str) -> Column:
+def _may_link(how: Similarity, x: str, y: str, sketch: str, longs: int) -> Column:
     """The length filter, and the suffix filter: every differing sketch bit is a differing n-gram."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    differing = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(_SKETCH_LONGS)), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"{x}.{sketch}")[i].bitwiseXOR(F.col(f"{y}.{sketch}")[i])) for i in range(longs)), F.lit(0))
     return (100 * F.least(n, m) >= how.percent * F.greatest(n, m)) & ((100 + how.percent) * differing <= (100 - how.percent) * (n + m))
 
 
@@ -158,7 +162,7 @@ def link_documents(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame
     sets = stored(
         every.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch")),
         "sets",
     )
     entries = sets.select("id", F.posexplode("prefix").alias("place", "gram"))
@@ -168,27 +172,35 @@ def link_documents(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame
     # one leader for each document: the one met most often
     met = shared.where("id != leader").groupBy("id", "leader").agg(F.count("gram").alias("times"))
     chosen = met.groupBy("id").agg(F.max_by("leader", "times").alias("leader"))
-    about = sets.select("id", "n", "sketch")
-    first = (
-        chosen.alias("c").join(about.alias("x"), F.col("c.id") == F.col("x.id")).join(about.alias("y"), F.col("c.leader") == F.col("y.id"))
-        .where(_may_link(how, "x", "y")).select(F.col("c.id").alias("a"), F.col("c.leader").alias("b"))
-    )
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        about = sets.select("id", "n", "long_sketch")
+        return (
+            pairs.alias("p").join(about.alias("x"), F.col("p.a") == F.col("x.id")).join(about.alias("y"), F.col("p.b") == F.col("y.id"))
+            .where(_may_link(how, "x", "y", "long_sketch", _LONG_SKETCH)).select("p.a", "p.b")
+        )
+
+    first = likely(chosen.select(F.col("id").alias("a"), F.col("leader").alias("b")))
     links = stored(verified(stored(first, "first"), docs, how), "links")
     groups = connected_components(links)
 
     # what is left: pairs that share a prefix n-gram but are in different groups
     named = shared.join(groups, "id", "left").select("id", "place", "gram", F.coalesce("component", "id").alias("group"))
     apart = named.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("gram")
-    open_entries = stored(named.join(apart, "gram").join(about, "id"), "open")
+    open_entries = stored(named.join(apart, "gram").join(sets.select("id", "n", "sketch"), "id"), "open")
     x, y = open_entries.alias("x"), open_entries.alias("y")
-    strangers = F.col("x.place") + F.col("y.place")
-    second = (
-        x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & _may_link(how, "x", "y"))
-        .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .agg(F.min(strangers).alias("strangers"), F.first(F.col("x.n") + F.col("y.n")).alias("both"))
-        .where((100 + how.percent) * F.col("strangers") <= (100 - how.percent) * F.col("both"))
-    )
-    more = verified(stored(second.select("a", "b"), "second"), docs, how)
+    both = F.col("x.n") + F.col("y.n")
+    # all that comes before the first shared n-gram differs; at later ones this may fail, but the first one is enough
+    near = (100 + how.percent) * (F.col("x.place") + F.col("y.place")) <= (100 - how.percent) * both
+    # the smaller set must share one of its first n - needed + 1, where needed is the overlap with a set of its own size
+    place, n = F.when(F.col("x.n") <= F.col("y.n"), F.col("x.place")).otherwise(F.col("y.place")), F.least("x.n", "y.n")
+    early = (100 + how.percent) * place <= (100 - how.percent) * n
+    second = x.join(
+        y,
+        (F.col("x.gram") == F.col("y.gram")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group"))
+        & near & early & _may_link(how, "x", "y", "sketch", _SKETCH),
+    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    more = verified(stored(likely(second), "second"), docs, how)
     links = stored(links.union(more), "all-links")
 
     component = connected_components(links)
