@@ -31,7 +31,7 @@ _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p
 _CHUNKS = re.compile(f"[^{_SPACE}]+")
 _NONE = 1 << 62
 _PLACE = (1 << 32) - 1
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS = 250_000
 
 
 def _byte_symbols() -> list[str]:

@@ -16,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 4 << 20
-BATCH_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 _BLOCK = 1 << 17
-_LONG_SPAN = 1 << 20
+_LONG_SPAN = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 ASCII_SPACE = b" \t\n\x0b\x0c\r"

@@ -32,7 +32,7 @@ _WORDS = re.compile(rb"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 #: both dictionaries begin with this, and every window ends with it: the compressor never starts a match in the last bytes
 _TAIL = b"0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _LENGTHS, _LEAST, _SAVINGS = 24, -8, 32
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -116,15 +116,20 @@ def fit(texts: list[tuple[int, list[bytes], np.ndarray]], t: Training) -> Model:
     n = Counter(toxic for toxic, _, _ in texts)
     if not n[0] or not n[1]:
         return Model("", "", (), (-5.0, 0.0, 0.0, 0.0))
-    seen, words = (Counter(), Counter()), (Counter(), Counter())
+    words = (Counter(), Counter())
     for toxic, found, _ in texts:
         words[toxic].update(found)
-        seen[toxic].update({p for w in found for p in _pieces(w, t.piece_lengths)})
+    # pieces that too few toxic texts hold need no count in ordinary ones
+    in_toxic = Counter(p for toxic, found, _ in texts if toxic for p in {p for w in found for p in _pieces(w, t.piece_lengths)})
+    in_toxic = {p: n for p, n in in_toxic.items() if n >= t.min_texts}
+    in_ordinary = Counter(
+        p for toxic, found, _ in texts if not toxic for p in {p for w in found for p in _pieces(w, t.piece_lengths) if p in in_toxic}
+    )
     strong = {
         piece: s
-        for piece, a in seen[1].items()
-        if a >= t.min_texts and a / n[1] > t.min_ratio * seen[0][piece] / n[0]
-        and (s := _significance(a, n[1], seen[0][piece], n[0])) > t.min_significance
+        for piece, a in in_toxic.items()
+        if a / n[1] > t.min_ratio * in_ordinary[piece] / n[0]
+        and (s := _significance(a, n[1], in_ordinary[piece], n[0])) > t.min_significance
     }
     chosen: Counter = Counter()
     marked = set()
