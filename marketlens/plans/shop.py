@@ -517,29 +517,32 @@ FROM shop_order_items
 STAGED_PRODUCTS_SQL = "SELECT product_id, product_name, category, launch_date, is_active FROM shop_products"
 
 ORDER_REVENUE_SQL = f"""
-SELECT o.order_id, o.customer_id, o.order_date, o.status,
-       count(i.order_item_id) AS item_count,
-       sum(i.quantity) AS total_units,
-       sum(i.gross_item_revenue) AS gross_order_revenue,
-       CASE WHEN o.status = 'completed' THEN sum(i.gross_item_revenue) ELSE 0 END AS net_order_revenue
-FROM ({STAGED_ORDERS_SQL}) o
-LEFT JOIN ({STAGED_ORDER_ITEMS_SQL}) i ON o.order_id = i.order_id
-GROUP BY o.order_id, o.customer_id, o.order_date, o.status
+WITH headers AS (SELECT *, count(*) AS copies FROM ({STAGED_ORDERS_SQL}) GROUP BY ALL),
+     baskets AS (
+       SELECT order_id, count(*) AS n_lines, sum(quantity) AS units, sum(gross_item_revenue) AS gross
+       FROM ({STAGED_ORDER_ITEMS_SQL}) GROUP BY order_id)
+SELECT order_id, customer_id, order_date, status,
+       copies * coalesce(n_lines, 0) AS item_count, copies * units AS total_units, copies * gross AS gross_order_revenue,
+       if(status = 'completed', copies * gross, 0) AS net_order_revenue
+FROM headers LEFT JOIN baskets USING (order_id)
 """
 
 CUSTOMER_ORDER_HISTORY_SQL = f"""
-SELECT c.customer_id, c.customer_name, c.email, c.signup_date, c.state, c.marketing_channel,
-       min(r.order_date) FILTER (WHERE r.status = 'completed') AS first_order_date,
-       max(r.order_date) FILTER (WHERE r.status = 'completed') AS last_order_date,
-       count(r.order_id) AS total_orders,
-       count(r.order_id) FILTER (WHERE r.status = 'completed') AS completed_orders,
-       count(r.order_id) FILTER (WHERE r.status = 'refunded') AS refunded_orders,
-       count(r.order_id) FILTER (WHERE r.status = 'cancelled') AS cancelled_orders,
-       coalesce(sum(r.net_order_revenue), 0) AS lifetime_revenue,
-       coalesce(avg(r.net_order_revenue) FILTER (WHERE r.status = 'completed'), 0) AS avg_completed_order_value
-FROM ({STAGED_CUSTOMERS_SQL}) c
-LEFT JOIN ({ORDER_REVENUE_SQL}) r ON c.customer_id = r.customer_id
-GROUP BY c.customer_id, c.customer_name, c.email, c.signup_date, c.state, c.marketing_channel
+WITH people AS (
+       SELECT customer_id, customer_name, email, signup_date, state, marketing_channel, count(*) AS copies
+       FROM ({STAGED_CUSTOMERS_SQL}) GROUP BY ALL),
+     done AS (
+       SELECT customer_id, min(order_date) AS since, max(order_date) AS latest, count(*) AS n, avg(net_order_revenue) AS mean
+       FROM ({ORDER_REVENUE_SQL}) WHERE status = 'completed' GROUP BY customer_id),
+     placed AS (
+       SELECT customer_id, count(*) AS n, count_if(status = 'refunded') AS refunded, count_if(status = 'cancelled') AS cancelled,
+              sum(net_order_revenue) AS net
+       FROM ({ORDER_REVENUE_SQL}) WHERE order_id IS NOT NULL GROUP BY customer_id)
+SELECT people.* EXCLUDE (copies), since AS first_order_date, latest AS last_order_date,
+       copies * coalesce(placed.n, 0) AS total_orders, copies * coalesce(done.n, 0) AS completed_orders,
+       copies * coalesce(refunded, 0) AS refunded_orders, copies * coalesce(cancelled, 0) AS cancelled_orders,
+       copies * coalesce(net, 0) AS lifetime_revenue, coalesce(mean, 0) AS avg_completed_order_value
+FROM people LEFT JOIN placed USING (customer_id) LEFT JOIN done USING (customer_id)
 """
 
 CUSTOMER_MART_SQL = f"""
@@ -551,16 +554,17 @@ FROM ({CUSTOMER_ORDER_HISTORY_SQL})
 """
 
 PRODUCT_MART_SQL = f"""
-SELECT p.product_id, p.product_name, p.category, p.is_active,
-       count(DISTINCT i.order_id) FILTER (WHERE o.status = 'completed') AS completed_orders,
-       sum(i.quantity) FILTER (WHERE o.status = 'completed') AS units_sold,
-       sum(i.gross_item_revenue) FILTER (WHERE o.status = 'completed') AS gross_revenue,
-       count(DISTINCT i.order_id) FILTER (WHERE o.status = 'refunded') AS refunded_orders,
-       count(DISTINCT i.order_id) FILTER (WHERE o.status = 'cancelled') AS cancelled_orders
-FROM ({STAGED_PRODUCTS_SQL}) p
-LEFT JOIN ({STAGED_ORDER_ITEMS_SQL}) i ON p.product_id = i.product_id
-LEFT JOIN ({STAGED_ORDERS_SQL}) o ON i.order_id = o.order_id
-GROUP BY p.product_id, p.product_name, p.category, p.is_active
+WITH sales AS (
+       SELECT product_id, order_id, status, sum(quantity) AS units, sum(gross_item_revenue) AS gross
+       FROM ({STAGED_ORDER_ITEMS_SQL}) JOIN ({STAGED_ORDERS_SQL}) USING (order_id) GROUP BY ALL),
+     by_status AS (SELECT product_id, status, count(*) AS n, sum(units) AS units, sum(gross) AS gross FROM sales GROUP BY ALL),
+     catalogue AS (SELECT product_id, product_name, category, is_active, count(*) AS copies FROM ({STAGED_PRODUCTS_SQL}) GROUP BY ALL)
+SELECT c.* EXCLUDE (copies), coalesce(d.n, 0) AS completed_orders, copies * d.units AS units_sold, copies * d.gross AS gross_revenue,
+       coalesce(r.n, 0) AS refunded_orders, coalesce(x.n, 0) AS cancelled_orders
+FROM catalogue c
+LEFT JOIN by_status d ON d.product_id = c.product_id AND d.status = 'completed'
+LEFT JOIN by_status r ON r.product_id = c.product_id AND r.status = 'refunded'
+LEFT JOIN by_status x ON x.product_id = c.product_id AND x.status = 'cancelled'
 """
 
 SEGMENT_SUMMARY_SQL = f"""

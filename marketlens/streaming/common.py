@@ -25,15 +25,18 @@ def read_table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one table that land in ``folder``.
 
-    ``glob`` selects the table's files (default: ``<name>.parquet``, one
-    table file in a folder of tables; a landing folder would use
-    ``<name>-*.parquet`` or ``*.parquet``). The declared schema is used, so
+    By default the table is ``<name>.parquet``, one file or a folder of part
+    files. For a landing folder, ``glob`` selects the table's files instead
+    (``<name>-*.parquet`` or ``*.parquet``). The declared schema is used, so
     no file is opened to infer it.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    # a pattern, as a stream's plain path has to be a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:

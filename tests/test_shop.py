@@ -34,62 +34,59 @@ def test_matches_duckdb_sql(spark, request, which, name, run, sql):
     assert_same(run(spark, source), sql, source)
 
 
-def _seed(spark):
-    """A hand-made shop: 8 customers, 12 orders, 15 lines, 5 products (names invented)."""
+def _garden_shop(spark):
+    """An invented garden shop: five customers, three products, seven orders."""
     customers = spark.createDataFrame(
-        [(i, f"First{i}", f"Last{i}", f"User{i}@Example.com", D(2024, 1, i), "US", "CA", "ads") for i in range(1, 9)],
+        [(i, name, "Moss", f"{name}@garden.test", D(2022, 4, 1), "NZ", None, "fair") for i, name in enumerate(["Ada", "Ben", "Cleo", "Dov", "Eva"], 11)],
         "customer_id long, first_name string, last_name string, email string, signup_date date, "
         "country string, state string, marketing_channel string",
     )
-    orders = spark.createDataFrame(
-        [
-            (1001, 1, D(2024, 3, 1), "completed"), (1002, 2, D(2024, 3, 3), "completed"),
-            (1003, 1, D(2024, 3, 12), "completed"), (1004, 3, D(2024, 3, 15), "refunded"),
-            (1005, 4, D(2024, 3, 20), "completed"), (1006, 5, D(2024, 4, 2), "completed"),
-            (1007, 6, D(2024, 4, 10), "cancelled"), (1008, 7, D(2024, 4, 15), "completed"),
-            (1009, 2, D(2024, 4, 20), "completed"), (1010, 8, D(2024, 5, 2), "completed"),
-            (1011, 3, D(2024, 5, 8), "completed"), (1012, 1, D(2024, 5, 15), "completed"),
-        ],
-        "order_id long, customer_id long, order_date date, status string",
-    )
-    lines = [
-        (1001, 101, 1, "49.00"), (1001, 103, 1, "29.00"), (1002, 102, 1, "149.00"), (1003, 104, 1, "39.00"),
-        (1004, 105, 1, "79.00"), (1005, 101, 2, "49.00"), (1006, 103, 3, "29.00"), (1007, 102, 1, "149.00"),
-        (1008, 105, 1, "79.00"), (1009, 104, 1, "39.00"), (1010, 101, 1, "49.00"), (1010, 105, 1, "79.00"),
-        (1011, 102, 1, "149.00"), (1012, 103, 2, "29.00"), (1012, 104, 1, "39.00"),
-    ]
+    spade, seeds, bench = 1, 2, 3
+    baskets = {
+        (1, 11, D(2022, 5, 1), "completed"): [(spade, 3, "10.50"), (seeds, 1, "7.25")],
+        (2, 11, D(2022, 6, 10), "refunded"): [(seeds, 2, "7.25")],
+        (3, 12, D(2022, 6, 11), "completed"): [(bench, 1, "260.00")],
+        (4, 13, D(2022, 7, 1), "cancelled"): [(spade, 1, "10.50")],
+        (5, 14, D(2022, 7, 2), "completed"): [(spade, 2, "10.50")],
+        (6, 14, D(2022, 8, 15), "completed"): [(seeds, 4, "7.25")],
+        (7, 14, D(2022, 9, 9), "completed"): [(bench, 1, "70.10")],
+    }
+    orders = spark.createDataFrame(list(baskets), "order_id long, customer_id long, order_date date, status string")
+    lines = [(order[0], *line) for order, basket in baskets.items() for line in basket]
     items = spark.createDataFrame(
-        [(i + 1, o, p, q, Decimal(u)) for i, (o, p, q, u) in enumerate(lines)],
+        [(n, o, p, q, Decimal(price)) for n, (o, p, q, price) in enumerate(lines)],
         "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(10,2)",
     )
     products = spark.createDataFrame(
-        [(100 + i, f"Product {i}", "kitchen", D(2023, 1, 1), True) for i in range(1, 6)],
+        [(spade, "Spade", "tools", D(2021, 1, 1), True), (seeds, "Seeds", "plants", D(2021, 1, 1), True), (bench, "Bench", None, D(2021, 1, 1), False)],
         "product_id long, product_name string, category string, launch_date date, is_active boolean",
     )
-    return (
-        shop.stage_customers(customers),
-        shop.stage_orders(orders),
-        shop.stage_order_items(items),
-        shop.stage_products(products),
-    )
-
-
-def test_seed_marts_golden(spark):
-    c, o, i, p = _seed(spark)
-    mart = {r.customer_id: r for r in shop.customer_analytics_mart(c, o, i).collect()}
-    assert mart[1].lifetime_revenue == Decimal("214.00") and mart[1].customer_segment == "high_value"
-    assert mart[1].avg_completed_order_value == Decimal("71.333333")
-    assert mart[2].customer_segment == "mid_value" and mart[3].refunded_orders == 1
-    assert mart[3].first_order_date == D(2024, 5, 8)
-    assert mart[6].first_order_date is None and mart[6].customer_segment == "no_purchase"
-    assert mart[6].lifetime_revenue == Decimal("0.00") and mart[6].avg_completed_order_value == Decimal("0")
-    assert [mart[k].customer_segment for k in (4, 5, 7, 8)] == ["low_value", "low_value", "low_value", "mid_value"]
-    prod = {r.product_id: r for r in shop.product_performance_mart(p, i, o).collect()}
-    assert (prod[101].completed_orders, prod[101].units_sold, prod[101].gross_revenue) == (3, 4, Decimal("196.00"))
-    assert (prod[102].cancelled_orders, prod[105].refunded_orders) == (1, 1)
-    rec = shop.mart_revenue_reconciliation(shop.customer_analytics_mart(c, o, i), shop.product_performance_mart(p, i, o))
-    row = rec.collect()[0]
-    assert row.customer_total == row.product_total == Decimal("943.00") and row.difference == 0
+    return shop.stage_customers(customers), shop.stage_orders(orders), shop.stage_order_items(items), shop.stage_products(products)
+
+
+def test_marts_worked_out_by_hand(spark):
+    c, o, i, p = _garden_shop(spark)
+    mart = shop.customer_analytics_mart(c, o, i)
+    found = {r.customer_id: (r.total_orders, r.completed_orders, r.lifetime_revenue, r.customer_segment) for r in mart.collect()}
+    assert found == {
+        11: (2, 1, Decimal("38.75"), "low_value"),
+        12: (1, 1, Decimal("260.00"), "high_value"),
+        13: (1, 0, Decimal("0.00"), "no_purchase"),
+        14: (3, 3, Decimal("120.10"), "mid_value"),
+        15: (0, 0, Decimal("0.00"), "no_purchase"),
+    }
+    dov = mart.where("customer_id = 14").first()
+    assert (dov.first_order_date, dov.last_order_date) == (D(2022, 7, 2), D(2022, 9, 9))
+    assert dov.avg_completed_order_value == Decimal("40.033333")
+    products = shop.product_performance_mart(p, i, o)
+    sold = {r.product_name: (r.completed_orders, r.units_sold, r.gross_revenue, r.refunded_orders, r.cancelled_orders) for r in products.collect()}
+    assert sold == {
+        "Spade": (2, 5, Decimal("52.50"), 0, 1),
+        "Seeds": (2, 5, Decimal("36.25"), 1, 0),
+        "Bench": (2, 2, Decimal("330.10"), 0, 0),
+    }
+    totals = shop.mart_revenue_reconciliation(mart, products).first()
+    assert totals.customer_total == totals.product_total == Decimal("418.85") and totals.difference == 0
 
 
 def test_edge_rows(spark):

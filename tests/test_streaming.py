@@ -165,3 +165,14 @@ def test_replayed_batches_are_not_counted_twice(spark, odd, scratch):
     weekly = spark.read.schema(revenue_incremental.REPORT_SCHEMA).parquet(report).select(
         "week", "occupation", "country", "revenue_cents", "job_count", "revenue_per_job")
     assert_same(weekly, revenue.REVENUE_PER_JOB_ALL_WEEKS_SQL, odd)
+
+
+def test_stream_of_one_file_or_many_part_files(spark, sf0001, scratch):
+    """A table stored as a folder of part files streams like the same table in one file."""
+    updates = spark.read.parquet(f"{sf0001}/visibility_updates.parquet")
+    updates.repartition(5).write.parquet(f"{scratch}/parts/visibility_updates.parquet")
+    states = []
+    for n, folder in enumerate((sf0001, f"{scratch}/parts")):
+        state = visibility_state.stream_state(spark, folder, f"{scratch}/state{n}", f"{scratch}/checkpoint{n}")
+        states.append(sorted(map(tuple, state.select("job_id", "last_unixtime", "tied_updates").collect())))
+    assert states[0] == states[1] and len(states[0]) == updates.select("job_id").distinct().count()
