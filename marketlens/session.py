@@ -93,6 +93,7 @@ def job_dir(spark: SparkSession, job: str, source: str, layout: str = "1") -> st
     ``marketlens.run`` names a separate namespace (for an environment or a
     fresh run) under the shared folder.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    local = "://" not in source and not source.startswith("table:")
+    key = hashlib.sha1((os.path.abspath(source) if local else source).encode()).hexdigest()[:12]
     run = spark.conf.get(RUN_SETTING, "default")
     return f"{work_dir(spark)}/marketlens/{run}/{job}/{key}-v{layout}"

@@ -83,6 +83,8 @@ def merge_batch(spark: SparkSession, state_path: str, updates: DataFrame, batch_
         return
     summary = summarize_batch(updates, batch_id)
     stored = read_partitions(spark, state_path, STATE_SCHEMA, F.col("bucket").isin(buckets))
+    # a batch merged again replaces its own earlier count, also when it has grown
+    stored = stored.withColumn("ties", F.filter("ties", lambda t: t["batch"] != batch_id))
     merged = combine_states(stored.unionByName(summary))
     # materialise in the shared checkpoint folder, so the buckets being read can be overwritten
     merged = merged.checkpoint(eager=True)

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marketlens.plans import revenue
+from marketlens.session import job_dir
 from marketlens.sources.tables import scan_table
 from marketlens.streaming import impression_dedup, revenue_incremental, title_clicks, visibility_state
 from oracle import assert_same, duck
@@ -176,3 +177,17 @@ def test_stream_of_one_file_or_many_part_files(spark, sf0001, scratch):
         state = visibility_state.stream_state(spark, folder, f"{scratch}/state{n}", f"{scratch}/checkpoint{n}")
         states.append(sorted(map(tuple, state.select("job_id", "last_unixtime", "tied_updates").collect())))
     assert states[0] == states[1] and len(states[0]) == updates.select("job_id").distinct().count()
+
+
+def test_merging_a_grown_batch_again_replaces_its_count(spark, scratch):
+    row = (100, 1, 5, 2, ["7"], "us")
+    columns = "unixtime long, job_id long, feed_id long, visibility int, rule_ids array<string>, current_country string"
+    for copies in (1, 2):
+        visibility_state.merge_batch(spark, f"{scratch}/state", spark.createDataFrame([row] * copies, columns), 4)
+        assert visibility_state.read_state(spark, f"{scratch}/state").first().tied_updates == copies
+
+
+def test_remote_inputs_keep_their_job_folder_in_any_working_directory(spark, monkeypatch, scratch):
+    before = [job_dir(spark, "job", source) for source in ("s3a://bucket/data", "table:shop")]
+    monkeypatch.chdir(scratch)
+    assert [job_dir(spark, "job", source) for source in ("s3a://bucket/data", "table:shop")] == before
