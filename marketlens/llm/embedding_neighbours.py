@@ -32,12 +32,15 @@ from marketlens.sources.tables import scan_table
 
 @dataclass(frozen=True)
 class Hashing:
-    """``collision`` is the chance that two vectors at the threshold share one hash; it sets the number of tables."""
+    """``collision`` is the chance that two vectors at the threshold share one hash; it sets the number of tables.
+
+    ``bucket_rows`` is how many unrelated vectors may share a bucket on average: few, as each shared bucket is a group.
+    """
 
     min_cosine: float = 0.9
     recall: float = 0.995
     collision: float = 0.6
-    bucket_rows: int = 64
+    bucket_rows: float = 0.05
     chunk_rows: int = 1000
     seed: int = 11
 
