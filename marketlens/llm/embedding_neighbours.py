@@ -7,9 +7,10 @@ choice, so that fewer tables are needed. Vectors that share a bucket are
 compared exactly.
 
 A bucket may hold any share of all vectors. It is cut into chunks, and each
-pair of chunks is a group of its own. A group returns one row per linked
-vector, never the pairs: how many links it saw first, and the smallest vector
-that the group connects it to.
+pair of chunks is a group of its own. Groups are sorted next to each other, so
+that one task compares many small ones in a row. A group returns one row per
+linked vector, never the pairs: how many of its links are counted there, and
+the smallest vector that the group connects it to.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ from marketlens.sources.tables import scan_table
 class Hashing:
     """``collision`` is the chance that two vectors at the threshold share one hash; it sets the number of tables.
 
-    ``bucket_rows`` is how many unrelated vectors may share a bucket on average: few, as each shared bucket is a group.
+    ``bucket_rows`` is how many unrelated vectors may share a bucket on average; fewer need more hashes and tables.
     """
 
     min_cosine: float = 0.9
     recall: float = 0.995
     collision: float = 0.6
-    bucket_rows: float = 0.05
+    bucket_rows: float = 5
     chunk_rows: int = 1000
     seed: int = 11
 
@@ -89,31 +90,59 @@ def buckets_of(x: np.ndarray, tables: int, hashes: int, seed: int) -> np.ndarray
     return out
 
 
-def compare(ids: np.ndarray, x: np.ndarray, buckets: np.ndarray, bucket: int, side: np.ndarray, cross: bool, least: float) -> pd.DataFrame:
-    """Links within a group, counted only in the smallest bucket that both vectors share, and the group's components."""
-    linked = x @ x.T >= least
-    np.fill_diagonal(linked, False)
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows at length one in double precision, scaled first so that no square overflows."""
+    x = vectors.astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def compare(ids: np.ndarray, x: np.ndarray, buckets: np.ndarray, bucket: int, side: np.ndarray, cross: bool, least: float) -> pd.DataFrame | None:
+    """Links within a group, counted only in the smallest bucket that both vectors share, and the group's components.
+
+    ``buckets`` holds two per table, and only buckets of the same table can be equal.
+    """
+    linked = np.triu(x @ x.T >= least, 1)
     if cross:
         linked &= side[:, None] != side[None, :]
     a, b = np.nonzero(linked)
+    if not len(a):
+        return None
     counted = np.zeros(len(ids), np.int64)
-    for i in range(0, len(a), 200_000):
-        left, right = buckets[a[i : i + 200_000]], buckets[b[i : i + 200_000]]
-        lower = np.zeros(len(left), bool)
-        for k in range(left.shape[1]):
-            shared = (right == left[:, k : k + 1]).any(axis=1)
-            lower |= shared & (left[:, k] < bucket)
-        counted += np.bincount(a[i : i + 200_000][~lower], minlength=len(ids))
+    by_table = buckets.reshape(len(ids), -1, 2)
+    for i in range(0, len(a), 50_000):
+        one, two = a[i : i + 50_000], b[i : i + 50_000]
+        left, right = by_table[one], by_table[two]
+        shared = (left == right) | (left == right[:, :, ::-1])
+        here = np.where(shared, left, np.iinfo(np.int64).max).min(axis=(1, 2)) == bucket
+        counted += np.bincount(one[here], minlength=len(ids)) + np.bincount(two[here], minlength=len(ids))
     label = np.arange(len(ids))
     while True:
         low = label.copy()
         np.minimum.at(low, a, label[b])
+        np.minimum.at(low, b, label[a])
         low = low[low]
         if (low == label).all():
             break
         label = low
-    keep = linked.any(axis=1)
-    return pd.DataFrame({"vec_id": ids[keep], "n": counted[keep], "low": ids[label[keep]]})
+    keep = np.union1d(a, b)
+    lowest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, label, ids)
+    return pd.DataFrame({"vec_id": ids[keep], "n": counted[keep], "low": lowest[label[keep]]})
+
+
+def whole_groups(parts: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of sorted rows one by one, also those that continue in the next batch."""
+    rest = None
+    for part in parts:
+        part = part if rest is None else pd.concat([rest, part], ignore_index=True)
+        values = part[keys].to_numpy()
+        edges = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
+        for start, stop in zip(edges, edges[1:]):
+            yield part.iloc[start:stop]
+        rest = part.iloc[edges[-1] :]
+    if rest is not None and len(rest):
+        yield rest
 
 
 def link_neighbours(vectors: DataFrame, how: Hashing = Hashing()) -> DataFrame:
@@ -123,13 +152,15 @@ def link_neighbours(vectors: DataFrame, how: Hashing = Hashing()) -> DataFrame:
     vec_id, itself included) and ``kept`` (whether it is that vector), one row
     per input row. Vectors that are null, empty or zero, or hold a null or
     non-finite number, link with nothing, nor do vectors of unlike length. A
-    repeated row counts as one vector. Other columns are ignored.
+    repeated row counts as one vector; of unlike vectors with the same vec_id
+    the smallest counts. Other columns are ignored.
     """
     spark = vectors.sparkSession
     folder = f"{work_dir(spark)}/vectors-{uuid.uuid4().hex}"
     usable = only(vectors, "vec_id", "embedding").where(
         "vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, v -> v IS NOT NULL AND NOT isnan(v) AND abs(v) < double('Infinity')) AND exists(embedding, v -> v != 0)"
-    )
+    ).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    number = np.float32 if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64
     shape = usable.agg(F.count("vec_id"), F.max(F.size("embedding"))).first()
     cells = 2 * (1 << max((shape[1] or 1) - 1, 1).bit_length())
     hashes = max(1, math.ceil(math.log(max(shape[0] / how.bucket_rows, 2)) / math.log(cells)))
@@ -138,15 +169,13 @@ def link_neighbours(vectors: DataFrame, how: Hashing = Hashing()) -> DataFrame:
     def hashed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for _, same in part.groupby(part.embedding.map(len)):
-                x = np.stack(same.embedding.to_list()).astype(np.float64)
-                x /= np.abs(x).max(axis=1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                keys = buckets_of(x, tables, hashes, how.seed).view(np.int64)
-                yield pd.DataFrame({"vec_id": same.vec_id.to_numpy(), "unit": [v.tobytes() for v in x], "buckets": list(keys)})
+                raw = np.stack(same.embedding.to_list()).astype(number)
+                keys = buckets_of(unit(raw), tables, hashes, how.seed).view(np.int64)
+                yield pd.DataFrame({"vec_id": same.vec_id.to_numpy(), "vector": [v.tobytes() for v in raw], "buckets": [k.tobytes() for k in keys], "bucket": list(keys)})
 
-    usable.mapInPandas(hashed, "vec_id long, unit binary, buckets array<long>").write.parquet(folder)
+    usable.mapInPandas(hashed, "vec_id long, vector binary, buckets binary, bucket array<long>").write.parquet(folder)
     stored = spark.read.parquet(folder)
-    entries = stored.select("vec_id", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    entries = stored.select("vec_id", F.explode("bucket").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("vec_id").alias("rows")).where("rows > 1")
     chunks = F.ceil(F.col("rows") / how.chunk_rows).cast("int")
     own = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")
@@ -158,16 +187,19 @@ def link_neighbours(vectors: DataFrame, how: Hashing = Hashing()) -> DataFrame:
         .select("vec_id", "bucket", "side", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
     )
 
-    def links(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("vec_id")
-        x = np.stack([np.frombuffer(u, np.float64) for u in group.unit])
-        keys = np.stack(group.buckets.to_list())
-        return compare(
-            group.vec_id.to_numpy(), x, keys, group.bucket.iloc[0], group.side.to_numpy(), group.i.iloc[0] != group.j.iloc[0], how.min_cosine
-        )
+    def links(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(parts, group_key):
+            x = np.frombuffer(b"".join(group.vector), number).reshape(len(group), -1)
+            keys = np.frombuffer(b"".join(group.buckets), np.int64).reshape(len(group), -1)
+            bucket, i, j = group[group_key].iloc[0]
+            linked = compare(group.vec_id.to_numpy(), unit(x), keys, bucket, group.side.to_numpy(), i != j, how.min_cosine)
+            if linked is not None:
+                yield linked
 
+    group_key = ["bucket", "i", "j"]
     found_in = f"{folder}-links"
-    found = placed.join(stored, "vec_id").groupBy("bucket", "i", "j").applyInPandas(links, "vec_id long, n long, low long")
+    grouped = placed.join(stored.drop("bucket"), "vec_id").repartition(*group_key).sortWithinPartitions(*group_key)
+    found = grouped.mapInPandas(links, "vec_id long, n long, low long")
     found.write.parquet(found_in)
     found = spark.read.parquet(found_in)
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
