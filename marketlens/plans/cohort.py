@@ -2,11 +2,10 @@
 clicks on job titles compared with everyone, over desktop and mobile impressions.
 
 Impressions are the largest table and one logged-out or crawler-like account
-can hold a large share of rows. The plan therefore reduces impressions to one
-row per (title, account, device) before anything else: map-side partial
-aggregation absorbs the hot account, and the cohort join then meets at most
-one row per title and device for it. The cohort is broadcast only after its
-size is counted.
+can hold a large share of rows. A cohort counted small is broadcast to the
+impressions, so they are shuffled once, as partial sums per title. Otherwise
+they are first reduced to one row per (title, account, device), and the hot
+account meets the join with one row per title and device.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import date_offset, ratio_text
-from marketlens.operators.relational import join_bounded, top_k
+from marketlens.operators.relational import BROADCAST_ROW_LIMIT, top_k
 from marketlens.session import prepare_session
 from marketlens.sources.tables import scan_table
 
@@ -110,20 +109,28 @@ def report_impressions(
     return impressions.where(cond)
 
 
-def title_account_counts(rows: DataFrame, cohort: DataFrame, clicked: Column | None = None,
-                         extra: Sequence[Column] = ()) -> DataFrame:
-    """Rows and clicks per (title, account, device), flagged ``qualified`` when
-    the account is in the cohort.
+def flagged_counts(rows: DataFrame, cohort: DataFrame, clicked: Column | None = None, match: Column | None = None,
+                   max_members: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Parts of the counts per title and device (``rows``, ``clicks``, and ``match``
+    if given), flagged ``qualified`` when their account is in the cohort.
 
-    ``clicks`` is NULL for a group whose clicked values are all NULL, so sums
-    over groups behave as sums over the original rows.
+    A cohort of at most ``max_members`` accounts is broadcast to the impressions,
+    and each part is one impression. A larger one meets one row per (title,
+    account, device), so that a hot account is combined before the shuffle.
+    ``clicks`` is NULL where no clicked value is known, so sums over the parts
+    behave as sums over the impressions.
     """
-    click = F.col("clicked") if clicked is None else clicked
-    grouped = rows.groupBy("title_id", "account_id", "device").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(click).alias("clicks"), *extra
-    )
+    columns = {"rows": F.lit(1).cast("bigint"), "clicks": F.col("clicked") if clicked is None else clicked}
+    if match is not None:
+        columns["match"] = match
+    parts = rows.select("title_id", "account_id", "device", *[c.alias(name) for name, c in columns.items()])
     members = cohort.where(F.col("account_id").isNotNull()).withColumn("qualified", F.lit(True))
-    flagged = join_bounded(grouped, members, "account_id", "left")
+    if members.count() <= max_members:
+        members = F.broadcast(members)
+    else:
+        merged = [(F.max if name == "match" else F.sum)(name).alias(name) for name in columns]
+        parts = parts.groupBy("title_id", "account_id", "device").agg(*merged)
+    flagged = parts.join(members, "account_id", "left")
     return flagged.withColumn("qualified", F.coalesce(F.col("qualified"), F.lit(False)))
 
 
@@ -165,7 +172,7 @@ def cohort_ctr(
     ties by smaller title id. Rates are exact ratios as 4-decimal text; the
     top-k is taken before formatting, so only ``k`` rows are formatted."""
     rows = report_impressions(impressions, date_offset(as_of, months))
-    per_title = _title_measures(title_account_counts(rows, cohort))
+    per_title = _title_measures(flagged_counts(rows, cohort))
     return _format(_ranked(per_title, k))
 
 
@@ -180,9 +187,8 @@ def cohort_ctr_matching_titles(
     """The cohort report over titles shown at least once with ``word`` in their
     text (case-sensitive); a kept title's measures use all its rows."""
     rows = report_impressions(impressions, date_offset(as_of, months))
-    match = F.max(F.coalesce(F.col("title").contains(word), F.lit(False))).alias("_match")
-    counts = title_account_counts(rows, cohort, extra=[match])
-    per_title = _title_measures(counts, F.max("_match").alias("_match")).where(F.col("_match"))
+    counts = flagged_counts(rows, cohort, match=F.coalesce(F.col("title").contains(word), F.lit(False)))
+    per_title = _title_measures(counts, F.max("match").alias("match")).where(F.col("match"))
     return _format(_ranked(per_title, k))
 
 
@@ -196,7 +202,7 @@ def cohort_ctr_mobile_all(
     """The second reading: cohort measures over both devices, overall measures
     over mobile rows only, an exclusive end at ``as_of``, NULL clicks as 0."""
     rows = report_impressions(impressions, date_offset(as_of, months), until=as_of)
-    counts = title_account_counts(rows, cohort, clicked=F.coalesce(F.col("clicked"), F.lit(0)))
+    counts = flagged_counts(rows, cohort, clicked=F.coalesce(F.col("clicked"), F.lit(0)))
     q, mobile = F.col("qualified"), F.col("device") == "mobile"
     per_title = counts.groupBy("title_id").agg(
         F.sum(F.when(q, F.col("clicks")).otherwise(F.lit(0))).alias("qualified_clicks"),
@@ -210,7 +216,7 @@ def cohort_ctr_mobile_all(
 def title_ctr_by_device(impressions: DataFrame, cohort: DataFrame, as_of: str = AS_OF, months: int = MONTHS) -> DataFrame:
     """Per title and device: cohort and overall rows and clicks, for every title."""
     rows = report_impressions(impressions, date_offset(as_of, months))
-    counts = title_account_counts(rows, cohort)
+    counts = flagged_counts(rows, cohort)
     q = F.col("qualified")
     zero = F.lit(0).cast("bigint")
     return counts.groupBy("title_id", "device").agg(

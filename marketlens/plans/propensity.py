@@ -12,6 +12,8 @@ split is reproducible and needs no sampling.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -49,12 +51,16 @@ def click_examples(impressions: DataFrame, cohort: DataFrame) -> DataFrame:
     return rows.groupBy("held_out", *FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def fit_click_model(examples: DataFrame, reg: float = 1e-4, num_features: int = 1 << 18, max_iter: int = 20):
-    """A weighted logistic regression over hashed categorical features. Each
-    iteration is one pass over the examples; 20 reach the held-out AUC of 50."""
+def fit_click_model(examples: DataFrame, reg: float = 1e-4, num_features: int = 1 << 18, max_iter: int = 1000):
+    """A weighted logistic regression over hashed categorical features, trained
+    until its loss settles. Each iteration is one pass over the examples; a fit
+    that has not settled after ``max_iter`` of them gives a warning."""
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=num_features)
     lr = LogisticRegression(weightCol="weight", regParam=reg, maxIter=max_iter, standardization=False)
-    return Pipeline(stages=[hasher, lr]).fit(examples.where(~F.col("held_out")))
+    model = Pipeline(stages=[hasher, lr]).fit(examples.where(~F.col("held_out")))
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        warnings.warn(f"click model not settled after {max_iter} iterations", stacklevel=2)
+    return model
 
 
 def holdout_auc(model, examples: DataFrame) -> float:

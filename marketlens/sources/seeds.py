@@ -7,5 +7,6 @@ from pyspark.sql import types as T
 
 
 def load_csv_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV with a fixed schema; a malformed row fails the load."""
-    return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST")
+    """Read a headed CSV with a fixed schema; a malformed row, or a header that
+    names other columns or another order, fails the load."""
+    return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST", enforceSchema=False)

@@ -1,7 +1,8 @@
 """Declared schemas of the input tables and readers that keep scans prunable.
 
 Inputs are never schema-inferred: each project table has a ``StructType`` and
-is read with it, so a changed file fails loudly instead of silently retyping.
+is read with it. A column stored with another type fails the read; a column
+missing from the files reads as NULL.
 """
 
 from __future__ import annotations

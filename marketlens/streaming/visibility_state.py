@@ -108,9 +108,12 @@ def upsert_in_batches(spark: SparkSession, updates: DataFrame, state_path: str,
     update time), newest batch first to show that order does not matter."""
     prepare_session(spark)
     work_dir(spark)
-    keyed = updates.withColumn("_batch", F.floor(F.col("unixtime") / batch_seconds).cast("bigint"))
-    for batch in sorted(distinct_values(keyed, "_batch"), reverse=True):
-        merge_batch(spark, state_path, keyed.where(F.col("_batch") == batch).drop("_batch"), batch)
+    batches = updates.select(F.floor(F.col("unixtime") / batch_seconds).cast("bigint").alias("batch"))
+    for batch in sorted(distinct_values(batches, "batch"), reverse=True):
+        # a range of the stored column, so that the scan skips the other batches' row groups
+        start = batch * batch_seconds
+        rows = updates.where((F.col("unixtime") >= start) & (F.col("unixtime") < start + batch_seconds))
+        merge_batch(spark, state_path, rows, batch)
     return read_state(spark, state_path)
 
 

@@ -66,8 +66,12 @@ def test_csv_seed_loads_typed_and_fails_fast(spark, scratch):
     bad = os.path.join(scratch, "bad.csv")
     with open(bad, "w") as f:
         f.write("id,price\nx,1\n")
-    with pytest.raises(Exception):
-        load_csv_seed(spark, bad, schema).collect()
+    swapped = os.path.join(scratch, "swapped.csv")
+    with open(swapped, "w") as f:
+        f.write("price,id\n1,2\n")
+    for path in (bad, swapped):
+        with pytest.raises(Exception):
+            load_csv_seed(spark, path, schema).collect()
 
 
 def test_date_math_and_null_helpers(spark):

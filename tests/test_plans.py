@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 import pytest
 
 from marketlens.plans import attach_rate, cohort, engagement, revenue, rules, shop, text, visibility
@@ -54,9 +56,9 @@ def test_no_estimate_based_broadcast(spark, sf001):
 def test_cohort_join_is_a_counted_broadcast(spark, sf001):
     plan = _plan(cohort.run_title_ctr_report(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    # impressions are aggregated per (title, account, device) before the join
-    agg_before_join = plan.index("HashAggregate(keys=[title_id") if "HashAggregate(keys=[title_id" in plan else -1
-    assert agg_before_join >= 0
+    # impressions are shuffled once, by title; the other exchange gathers the distinct cohort
+    assert plan.count("hashpartitioning(title_id") == 1
+    assert not re.search(r"hashpartitioning\(title_id#\d+L?, account_id", plan)
 
 
 def test_daily_partner_series_is_one_plan_without_day_loop(spark, sf001):
