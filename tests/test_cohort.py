@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ratio_text
 from marketlens.plans import cohort as c
+from marketlens.sources.tables import scan_table
 from oracle import assert_same
 
 CASES = [
@@ -148,13 +149,13 @@ def test_reports_under_a_hot_account(spark):
 
 
 def test_a_cohort_too_large_to_broadcast_gives_the_same_counts(spark, sf001):
-    rows = cohort.report_impressions(scan_table(spark, sf001, "impressions"), "2024-10-30")
+    rows = c.report_impressions(scan_table(spark, sf001, "impressions"), "2024-10-30")
     # one account holds every other impression
     rows = rows.withColumn("account_id", F.when(F.xxhash64("title_id", "logged_at") % 2 == 0, F.lit(7)).otherwise(F.col("account_id")))
     members = scan_table(spark, sf001, "resumes").select("account_id").distinct()
 
     def measures(limit):
-        counts = cohort.flagged_counts(rows, members, match=F.col("title").contains("a"), max_members=limit)
+        counts = c.flagged_counts(rows, members, match=F.col("title").contains("a"), max_members=limit)
         return sorted(counts.groupBy("title_id", "device", "qualified").agg(F.sum("rows"), F.sum("clicks"), F.max("match")).collect(), key=str)
 
     assert measures(0) == measures(10**9)
