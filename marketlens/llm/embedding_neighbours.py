@@ -83,7 +83,7 @@ def buckets_of(x: np.ndarray, tables: int, hashes: int, seed: int) -> np.ndarray
         at = loss.argmin(axis=1)
         changed[rows, at] = second[rows, at]
         for probe, codes in enumerate((first, changed)):
-            key = np.full(n, size * 1000 + t, np.uint64)
+            key = mix(np.full(n, size * 1000 + t, np.uint64))
             for h in range(hashes):
                 key = mix(key + codes[:, h].astype(np.uint64) + np.uint64(1))
             out[:, 2 * t + probe] = key
