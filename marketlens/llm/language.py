@@ -201,9 +201,9 @@ def train(labelled: DataFrame, t: Training = Training()) -> Model:
 
 
 def _predicted(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the best language (or one past the last) and its probability for each text."""
+    """Index of the best language and its probability for each text; -1 without a letter, 0 if nothing was learned."""
     found, n_letters = grams(texts)
-    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    best, score = np.where(n_letters > 0, 0, -1), np.zeros(len(texts))
     if model.languages:
         p = softmax(model.logits(found, len(texts)) / model.temperature)
         best = np.where(n_letters > 0, p.argmax(axis=1), best)
@@ -233,14 +233,17 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a language that the model knows."""
+    """The rows of ``docs``, all columns, whose text has a language: all but null texts and those without a letter.
+
+    This also holds if nothing was learned, as in a corpus without labels.
+    """
     bounded_batches(docs.sparkSession)
 
     @F.pandas_udf("boolean")
     def known(text: pd.Series) -> pd.Series:
         batch = pa.record_batch({"text": pa.array(text, pa.string())})
         best = [_predicted(part.column("text"), model)[0] for part in slices(batch, "text")]
-        return pd.Series(np.concatenate([*best, np.zeros(0, int)]) < len(model.languages))
+        return pd.Series(np.concatenate([*best, np.zeros(0, int)]) >= 0)
 
     return docs.where(known(docs["text"]))
 
