@@ -25,8 +25,13 @@ from marketlens.sources.tables import scan_table
 
 ALLOW_RULES = ("org/", "com/fr/")
 BLOCK_RULES = ("example.org/es/", "example.org/en/1", "com/de/")
-#: hosts (with their subdomains) that serve advertising, adult pages and link farms
-BLOCKED_HOSTS = ("ads-track.example.org", "adult-x.example.net", "spam-farm.example.org")
+#: words of a host's labels that mark adverts, adult pages, gambling, and link farms or other spam
+HOST_MARKS = (
+    "ad", "ads", "adserver", "advert", "adverts", "advertising", "banner", "banners", "popup", "popups",
+    "adult", "escort", "escorts", "porn", "porno", "sex", "xxx",
+    "bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots",
+    "linkfarm", "pills", "spam", "viagra",
+)
 
 #: largest filter that is sent to the tasks; longer lists are looked up by a shuffled join instead
 MAX_FILTER_BYTES = 64 << 20
@@ -41,6 +46,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def marked_hosts(hosts: DataFrame) -> DataFrame:
+    """The distinct hosts (key) to block among ``hosts`` (host), each from its first marked label on.
+
+    A label is marked if one of its words, parted by hyphens, is in
+    ``HOST_MARKS``. Its subdomains are covered by the same key.
+    """
+    marked = rf"(?s)(?:^|\.)((?:[^.]*-)?(?:{'|'.join(HOST_MARKS)})(?:-[^.]*)?(?:\..*)?)$"
+    return only(hosts, "host").distinct().select(F.regexp_extract("host", marked, 1).alias("key")).where("key != ''").distinct()
+
+
 def lookup_keys(host: Column, path: Column, path_lengths: Iterable[int]) -> Column:
     """Every listed key that could cover an address: each parent host with each path prefix of a listed length."""
     labels = F.split(host, r"\.")
@@ -135,33 +150,39 @@ def judge_urls(
     pages: DataFrame,
     allow: Iterable[str] = ALLOW_RULES,
     block: Iterable[str] = BLOCK_RULES,
-    blocked_hosts: Iterable[str] = BLOCKED_HOSTS,
+    blocked_hosts: DataFrame | None = None,
     max_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Judge every address of ``pages`` (page_id, url; other columns are ignored).
 
     A rule is a host followed by a path prefix; it covers the host, its
     subdomains and every path that starts with the prefix. The longest rule
-    decides; without one, addresses on ``blocked_hosts`` are blocked and all
-    others allowed. Returns page_id, host, path, rule and verdict, one row per
+    decides; without one, addresses on ``blocked_hosts`` (key) and their
+    subdomains are blocked and all others allowed. That list is by default made
+    from the hosts of ``pages`` by ``marked_hosts``. Returns page_id, host, path, rule and verdict, one row per
     input row; a null address, or one without ``://``, has an empty host and
     path and is allowed.
     """
     spark = pages.sparkSession
-    lists = {"allow": set(allow), "block": set(block), "host": set(blocked_hosts)}
-    lengths = {len(rule) - rule.index("/") for rule in lists["allow"] | lists["block"]} | {0}
+    rules = [(rule, verdict) for verdict, given in (("allow", allow), ("block", block)) for rule in set(given)]
+    lengths = {len(rule) - rule.index("/") for rule, _ in rules} | {0}
     parsed = only(pages, "page_id", "url").select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     asked = parsed.withColumn("keys", lookup_keys(F.col("host"), F.col("path"), lengths))
 
     folder = f"{work_dir(spark)}/url-keys-{uuid.uuid4().hex}"
-    asked.select(F.explode("keys").alias("key")).select(*_hashed(F.col("key"))).distinct().write.parquet(folder)
-    universe = spark.read.parquet(folder)
+    asked.select(F.explode("keys").alias("key")).select(*_hashed(F.col("key"))).distinct().write.parquet(f"{folder}/asked")
+    universe = spark.read.parquet(f"{folder}/asked")
+    hosts = marked_hosts(parsed) if blocked_hosts is None else only(blocked_hosts, "key").distinct()
+    hosts.write.parquet(f"{folder}/hosts")
+    listed = spark.createDataFrame(rules, "key string, list string").union(
+        spark.read.parquet(f"{folder}/hosts").select("key", F.lit("host"))
+    )
     cascades = {
-        name: build_cascade(universe, spark.createDataFrame([(k,) for k in keys], "key string").select(*_hashed(F.col("key"))), max_bytes)
-        for name, keys in lists.items()
+        name: build_cascade(universe, listed.where(F.col("list") == name).select(*_hashed(F.col("key"))), max_bytes)
+        for name in ("allow", "block", "host")
     }
     if any(c is None for c in cascades.values()):
-        return _joined(asked, lists)
+        return _joined(asked, listed)
     return _looked_up(asked, cascades)
 
 
@@ -193,9 +214,8 @@ def _looked_up(asked: DataFrame, cascades: Mapping[str, Cascade]) -> DataFrame:
     return hashed.mapInArrow(run, "page_id long, host string, path string, rule string, verdict string")
 
 
-def _joined(asked: DataFrame, lists: Mapping[str, Iterable[str]]) -> DataFrame:
+def _joined(asked: DataFrame, listed: DataFrame) -> DataFrame:
     """The same answer by a shuffled join on distinct addresses, for lists too long to send to every task."""
-    listed = asked.sparkSession.createDataFrame([(k, name) for name, keys in lists.items() for k in keys], "key string, list string")
     places = asked.select("host", "path", "keys").distinct()
     hits = places.select("host", "path", F.explode("keys").alias("key")).join(listed, "key")
     best = hits.groupBy("host", "path").agg(

@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from marketlens.llm.url_filter import ALLOW_RULES, BLOCK_RULES, BLOCKED_HOSTS, build_cascade, judge_urls, run_url_filter
+from marketlens.llm.url_filter import ALLOW_RULES, BLOCK_RULES, HOST_MARKS, build_cascade, judge_urls, run_url_filter
 
 URLS = [
     None, "", "no scheme.org/x", "http://", "http://Example.ORG/en/12?x", "https://a.b.example.org/es/", "http://x.com/de", "http://x.com/de/",
     "http://x.com/fr/a://b.org/", "http://m.adult-x.example.net/en/", "http://spam-farm.example.org/q", "http://spam-farm.example.org", "ftp://notexample.org?x/en/1",
     "http://org/en", "http://a..org/\n/x", "http://\u00dcber.ORG/", "http://x.org#/en/1",
+    "http://casino-win.example.com/a", "http://m.casino-win.example.net/a", "http://www.ads-track.example.com/en/", "http://adsorb.example.com/a", "http://x.free-bets",
 ]
 
 
@@ -26,7 +27,7 @@ def expected(url):
         for h, p in [(rule[: rule.index("/")], rule[rule.index("/") :])]
         if (host == h or host.endswith("." + h)) and path.startswith(p)
     ]
-    listed = any(host == h or host.endswith("." + h) for h in BLOCKED_HOSTS)
+    listed = any(word in HOST_MARKS for label in host.split(".") for word in label.split("-"))
     _, rule, verdict = max(fits, default=(0, None, "block" if listed else "allow"))
     return host, path, rule, verdict
 
@@ -41,6 +42,14 @@ def test_odd_addresses(spark, max_bytes):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_hosts_are_blocked_under_any_ending(spark):
+    hosts = [f"{name}.example.{end}" for name in ("m.casino-win", "ads-track", "www.spam-farm", "adult-x", "harbour") for end in ("com", "net")]
+    pages = spark.createDataFrame([(i, f"http://{h}/a") for i, h in enumerate(hosts)], "page_id long, url string")
+    assert {r.host for r in judge_urls(pages).collect() if r.verdict == "block"} == set(hosts[:-2])
+    given = spark.createDataFrame([("harbour.example.com",)], "key string")
+    assert [r.host for r in judge_urls(pages, blocked_hosts=given).collect() if r.verdict == "block"] == ["harbour.example.com"]
+
+
 def test_all_pages(spark, odd):
     urls = {r.page_id: r.url for r in spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "url").collect()}
     rows = run_url_filter(spark, odd).collect()
