@@ -1,9 +1,9 @@
 """Line-first quality rules: clean each text line by line, then judge what is left.
 
-Every line is tested on its own: lines without closing punctuation and with
-few words, navigation (short pieces between bars or arrows), symbol litter,
-shouting, and boilerplate (an exact copy of an earlier line). Failing lines
-are removed. A text that loses too much of itself is rejected as a whole.
+Every line is tested on its own: lines without closing punctuation (menus,
+captions, cut sentences), navigation (short pieces between bars or arrows),
+symbol litter, shouting, and boilerplate (an exact copy of an earlier line, or
+a line that stands in many texts of the corpus). Failing lines are removed. A text that loses too much of itself is rejected as a whole.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm.textbytes import (
     ASCII_SPACE,
@@ -31,16 +32,23 @@ from marketlens.sources.tables import scan_table
 
 _SYMBOLS = b"#*$%&|<>"
 _ENDINGS = b".!?:;\"')]"
+_WIDE_ENDINGS = [int.from_bytes(c.encode(), "big") for c in "»”’“…›؟۔।。！？：；」』）།။។"]
 
 
 @dataclass(frozen=True)
 class LineRules:
-    """Thresholds; ``max_lost`` is the share of a text's words that failing lines may hold."""
+    """Thresholds.
+
+    ``max_lost`` is the share of a text's words that failing lines may hold.
+    A line is boilerplate if it stands in more than ``max_text_share`` of all
+    texts and in more than ``min_common_texts``, which spares small corpora.
+    """
 
     min_words: int = 20
     max_repeated: float = 0.3
     repeat_window: int = 8
-    min_line_words: int = 3
+    max_text_share: float = 0.005
+    min_common_texts: int = 10
     max_symbol_share: float = 0.2
     max_bars_per_word: float = 0.25
     max_upper_share: float = 0.6
@@ -73,7 +81,74 @@ def _repeated_words(words: np.ndarray, bounds: np.ndarray, n: int) -> np.ndarray
     return count_between(covered, bounds)
 
 
-def _judge(ids: pa.Array, texts: pa.Array, rules: LineRules, with_text: bool) -> pa.RecordBatch:
+def _lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end, number of words, text and hash of every line that holds a word; every text ends with a newline."""
+    line_starts, line_ends = spans(data, b"\n")
+    n_words = np.diff(np.searchsorted(starts, np.concatenate([line_starts, [len(data)]])))
+    worded = n_words > 0
+    line_starts, line_ends = line_starts[worded], line_ends[worded]
+    owner = np.searchsorted(offsets, line_starts, "right") - 1
+    return line_starts, line_ends, n_words[worded], owner, hash_spans(data, line_starts, line_ends, fold=False)
+
+
+def _closed(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether closing punctuation stands before each end. Thai and Lao are written without it, so their letters count too."""
+    closing = np.zeros(256, bool)
+    closing[list(_ENDINGS)] = True
+    third, second, last = (data[np.maximum(ends - k, 0)].astype(np.int64) for k in (3, 2, 1))
+    pair = second << 8 | last
+    wide = np.isin(pair, _WIDE_ENDINGS) | np.isin(third << 16 | pair, _WIDE_ENDINGS)
+    return closing[last] | wide | ((third == 0xE0) & (second >= 0xB8) & (second <= 0xBB))
+
+
+def common_lines(docs: DataFrame, rules: LineRules = LineRules()) -> np.ndarray:
+    """Sorted hashes of the lines that stand in so many different texts of ``docs`` (text) that they are boilerplate.
+
+    Lines are first counted in all texts. Those above the threshold are then
+    counted once per distinct text, so that copies of a text don't condemn it.
+    """
+    bounded_batches(docs.sparkSession)
+    texts = only(docs, "text").where("text IS NOT NULL")
+    limit = max(rules.max_text_share * texts.count(), rules.min_common_texts)
+
+    def lines_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = utf8(part.column("text"))
+        *_, owner, keys = _lines(data, offsets, spans(data, ASCII_SPACE)[0])
+        return owner, keys.view(np.int64)
+
+    def once_per_text(owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        order = np.lexsort((owner, keys))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(keys[order]) != 0) | (np.diff(owner[order]) != 0)
+        return order[new]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                owner, keys = lines_of(part)
+                found, n = np.unique(keys[once_per_text(owner, keys)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["line", "n"])
+
+    def above(counts: DataFrame) -> np.ndarray:
+        found = counts.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") > limit).select("line").toPandas()
+        return np.sort(found.line.to_numpy(np.int64))
+
+    often = above(texts.mapInArrow(count, "line long, n long"))
+    if not len(often):
+        return often.view(np.uint64)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                owner, keys = lines_of(part)
+                at = np.flatnonzero(np.isin(keys, often))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at]), part.column("key").take(pa.array(owner[at]))], names=["line", "key"])
+
+    distinct = texts.withColumn("key", F.xxhash64("text")).mapInArrow(places, "line long, key long").distinct()
+    return np.sort(above(distinct.select("line", F.lit(1).alias("n"))).view(np.uint64))
+
+
+def _judge(ids: pa.Array, texts: pa.Array, rules: LineRules, common: np.ndarray, with_text: bool) -> pa.RecordBatch:
     data, offsets = utf8(texts)
     starts, ends = spans(data, ASCII_SPACE)
     bounds = np.searchsorted(starts, offsets)
@@ -87,15 +162,9 @@ def _judge(ids: pa.Array, texts: pa.Array, rules: LineRules, with_text: bool) ->
     symbol[list(_SYMBOLS)] = True
     symbols = np.flatnonzero(symbol[data])
 
-    # lines that hold a word; every text ends with a newline
-    line_starts, line_ends = spans(data, b"\n")
-    line_bounds = np.searchsorted(starts, np.concatenate([line_starts, [len(data)]]))
-    line_words = np.diff(line_bounds)
-    worded = line_words > 0
-    line_starts, line_ends, line_words = line_starts[worded], line_ends[worded], line_words[worded]
-    owner = np.searchsorted(offsets, line_starts, "right") - 1
+    line_starts, line_ends, line_words, owner, line_hashes = _lines(data, offsets, starts)
     with np.errstate(over="ignore"):
-        line_keys = hash_spans(data, line_starts, line_ends, fold=False) ^ mix(owner.astype(np.uint64) + np.uint64(1))
+        line_keys = line_hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
     first = np.zeros(len(line_keys), bool)
     first[np.unique(line_keys, return_index=True)[1]] = True
     n_lines = len(offsets) - 1
@@ -103,9 +172,6 @@ def _judge(ids: pa.Array, texts: pa.Array, rules: LineRules, with_text: bool) ->
 
     # rules on single lines
     last_word = np.searchsorted(starts, line_ends) - 1
-    closing = np.zeros(256, bool)
-    closing[list(_ENDINGS)] = True
-    unfinished = (line_words < rules.min_line_words) & ~closing[data[np.maximum(ends[last_word] - 1, 0)]]
     chars = np.maximum(letters[line_ends] - letters[line_starts], 1)
 
     def held(positions: np.ndarray) -> np.ndarray:
@@ -115,7 +181,8 @@ def _judge(ids: pa.Array, texts: pa.Array, rules: LineRules, with_text: bool) ->
     upper = held(np.flatnonzero((data >= 65) & (data <= 90)))
     failed = (
         ~first
-        | unfinished
+        | np.isin(line_hashes, common)
+        | ~_closed(data, ends[last_word])
         | (held(symbols) > rules.max_symbol_share * chars)
         | (bars > np.maximum(rules.max_bars_per_word * line_words, 1))
         | ((upper > rules.max_upper_share * chars) & (chars > 10))
@@ -147,12 +214,12 @@ def line_quality(docs: DataFrame, rules: LineRules = LineRules(), with_text: boo
     lines and the cleaned text (null unless ``with_text``). A null or empty
     text has no words and is rejected; repeated rows are judged alike.
     """
-    bounded_batches(docs.sparkSession)
+    common = common_lines(docs, rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield _judge(part.column("doc_id"), part.column("text"), rules, with_text)
+                yield _judge(part.column("doc_id"), part.column("text"), rules, common, with_text)
 
     return only(docs, "doc_id", "text").mapInArrow(run, OUTPUT)
 

@@ -50,3 +50,17 @@ def test_counts_on_all_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
         check(run_line_quality(spark, folder).collect(), texts)
+
+
+def test_lines_of_many_texts_and_menus_are_removed(spark):
+    numbers = "one two three four five six seven eight nine ten eleven twelve".split()
+    story = "The {} boats left the harbour at dawn and came back with the evening tide, full of fish and tired sailors from {} towns."
+    texts = [f"Read our terms before you go on.\nHome About Contact Help\n{story.format(n, n)}" for n in numbers]
+    copied = story.format("many", "many")
+    endings = "水は海へ流れる。\nน้ำไหลลงสู่ทะเล\n« Oui »\n" + story.format("few", "few")
+    docs = spark.createDataFrame(list(enumerate([*texts, *[copied] * 12, endings])), "doc_id long, text string")
+    out = {r.doc_id: r for r in line_quality(docs).collect()}
+    for i, n in enumerate(numbers):
+        assert (out[i].clean_text, out[i].lost_words, out[i].kept) == (story.format(n, n), 11, True)
+    assert all(out[i].clean_text == copied and out[i].kept for i in range(12, 24))
+    assert out[24].clean_text == endings
