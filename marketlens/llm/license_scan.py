@@ -1,8 +1,9 @@
 """Find licence statements: exact phrases, and text blocks that contain a licence notice.
 
 Notices are matched by an exact set-similarity join of templates with text
-blocks (lines): a block matches when it holds at least ``CONTAINMENT`` of a
-template's distinct words. The words of each template are put in one global
+blocks: a block matches when it holds at least ``CONTAINMENT`` of a template's
+distinct words. Blocks are the lines and, as notices are often wrapped, all
+windows of ``WINDOW`` times a template's words, across line breaks. The words of each template are put in one global
 order, rarest in the corpus first. A matching block must hold one of the first
 ``size - needed + 1`` words (prefix filter), have enough words at all (length
 filter), and still be able to reach the needed overlap after the place of its
@@ -25,6 +26,7 @@ from marketlens.llm.textbytes import NOT_ALPHANUMERIC, bounded_batches, hash_spa
 from marketlens.sources.tables import scan_table
 
 CONTAINMENT = 0.9
+WINDOW = 1.25
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -78,6 +80,7 @@ class TemplateIndex:
         self.vocabulary = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]))
         place = {int(w): i for i, w in enumerate(self.vocabulary)}
         self.templates: list[tuple[str, list[int], int]] = []
+        self.widths: list[int] = []
         self.by_prefix: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for label, words in sets.items():
             ordered = [place[w] for w in sorted(set(map(int, words)), key=lambda w: (counts.get(w, 0), w))]
@@ -85,6 +88,7 @@ class TemplateIndex:
             for position, word in enumerate(ordered[: len(ordered) - needed + 1]):
                 self.by_prefix[word].append((len(self.templates), position))
             self.templates.append((label, ordered, needed))
+            self.widths.append(math.ceil(WINDOW * len(words)))
         self.in_prefix = np.zeros(len(self.vocabulary), bool)
         self.in_prefix[list(self.by_prefix)] = True
 
@@ -103,6 +107,31 @@ class TemplateIndex:
                         yield label, overlap / len(ordered)
 
 
+    def in_windows(self, at: np.ndarray, place: np.ndarray, begin: int, end: int) -> Iterator[tuple[str, int, float]]:
+        """Label, first word and contained share of each template's best windows in one text.
+
+        ``at`` are the sorted positions of the template words between ``begin``
+        and ``end``, ``place`` their places in the vocabulary. Only windows
+        around a prefix word are looked at, and reported ones don't overlap.
+        """
+        passed = [begin] * len(self.templates)
+        for i in np.flatnonzero(self.in_prefix[place]):
+            for t, _ in self.by_prefix[int(place[i])]:
+                (label, ordered, needed), width = self.templates[t], self.widths[t]
+                if at[i] < passed[t]:
+                    continue
+                a, z = np.searchsorted(at, [max(at[i] - width + 1, passed[t]), min(at[i] + width, end)])
+                wanted = set(ordered)
+                near = [(int(p), w) for p, w in zip(at[a:z], place[a:z].tolist()) if w in wanted]
+                if len({w for _, w in near}) < needed:
+                    continue
+                overlaps = [(len({w for q, w in near[k:] if q < p + width}), -p) for k, (p, _) in enumerate(near) if p <= at[i]]
+                overlap, first = max(overlaps)
+                if overlap >= needed:
+                    passed[t] = width - first
+                    yield label, -first, overlap / len(ordered)
+
+
 MATCHES = "doc_id long, n_words long, matches array<struct<kind: string, label: string, word: long, share: double>>"
 
 
@@ -147,14 +176,23 @@ def scan_licenses(
                 if len(index.vocabulary) and len(words):
                     place = np.minimum(np.searchsorted(index.vocabulary, words), len(index.vocabulary) - 1)
                     shared = np.flatnonzero(index.vocabulary[place] == words)
-                    # blocks are lines: words of one line have the same number of newlines before them
+                    # words of one line have the same number of newlines before them
                     newlines = np.flatnonzero(data == 10)
                     block = np.searchsorted(newlines, starts)
+                    in_line: set[tuple[str, int]] = set()
                     for b in np.unique(block[shared[index.in_prefix[place[shared]]]]):
                         a, z = np.searchsorted(block, [b, b + 1])
                         inside = shared[np.searchsorted(shared, a) : np.searchsorted(shared, z)]
                         for label, share in index.matches(place[inside].tolist(), len(np.unique(words[a:z]))):
                             add("notice", label, int(a), share)
+                            in_line.add((label, int(b)))
+                    # the same notice within one line has been found above
+                    hopeful = np.unique(np.searchsorted(bounds, shared[index.in_prefix[place[shared]]], "right") - 1)
+                    for text in hopeful:
+                        inside = shared[slice(*np.searchsorted(shared, bounds[text : text + 2]))]
+                        for label, word, share in index.in_windows(inside, place[inside], int(bounds[text]), int(bounds[text + 1])):
+                            if (label, int(block[word])) not in in_line:
+                                add("notice", label, word, share)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(found, _MATCH_TYPE)],
                     names=["doc_id", "n_words", "matches"],

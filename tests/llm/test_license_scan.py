@@ -2,8 +2,9 @@
 
 import math
 import re
+import textwrap
 
-from marketlens.llm.license_scan import CONTAINMENT, PHRASES, TEMPLATES, run_license_scan, license_summary, scan_licenses
+from marketlens.llm.license_scan import CONTAINMENT, PHRASES, TEMPLATES, WINDOW, run_license_scan, license_summary, scan_licenses
 
 ROWS = [
     (1, None), (2, ""), (3, "cc by cc by CC-BY, ccby; cc\nby"), (4, "GENERAL public license all rights reserved"),
@@ -25,7 +26,11 @@ def expected(text):
     notices = set()
     for label, template in TEMPLATES.items():
         wanted = set(words_of(template))
-        if any(len(wanted & set(words_of(line))) >= math.ceil(CONTAINMENT * len(wanted) - 1e-9) for line in (text or "").split("\n")):
+        needed, width = math.ceil(CONTAINMENT * len(wanted) - 1e-9), math.ceil(WINDOW * len(words_of(template)))
+        if len(wanted & set(words)) < needed:
+            continue
+        blocks = [*map(words_of, (text or "").split("\n")), *(words[i : i + width] for i in range(len(words)) if words[i] in wanted)]
+        if any(len(wanted & set(block)) >= needed for block in blocks):
             notices.add(label)
     starts = [i for i, _ in places]
     return (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)), ",".join(sorted(labels | notices)))
@@ -45,6 +50,15 @@ def test_odd_texts(spark):
     assert {len(r.matches) for r in scan_licenses(docs, phrases={}, templates={}).collect()} == {0}
 
 
+def test_wrapped_notices(spark):
+    wrapped = [(i, "int x;\n" + textwrap.fill(t, 40, initial_indent=" * ", subsequent_indent=" * ") + "\nint y;") for i, t in enumerate(TEMPLATES.values())]
+    docs = spark.createDataFrame(wrapped, "doc_id long, text string")
+    rows = scan_licenses(docs).collect()
+    for r in rows:
+        assert [m.label for m in r.matches if m.kind == "notice"].count(list(TEMPLATES)[r.doc_id]) == 1
+    check(license_summary(scan_licenses(docs)).collect(), dict(wrapped))
+
+
 def test_all_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
