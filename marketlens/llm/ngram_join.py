@@ -1,4 +1,4 @@
-"""Link documents whose sets of word n-grams are similar, by an exact prefix-filtered join.
+"""Group documents whose sets of word n-grams are similar, by an exact prefix-filtered join.
 
 The n-grams of a document are put in one global order, rare ones first. Two
 sets can only reach the similarity if they share an n-gram among the first few
@@ -10,7 +10,8 @@ verified on the whole texts, once each.
 Equal sets are joined first and stand for one document each. In large groups
 of near copies, pairs are not listed either: first every document is verified
 against one leader, and then only pairs between groups that are still apart
-are looked at. No link is lost, as documents of one group are already joined.
+are looked at. The groups are those that all links would give. The links
+themselves are not returned, and most of those within a group never verified.
 """
 
 from __future__ import annotations
