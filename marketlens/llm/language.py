@@ -31,9 +31,9 @@ _ODD = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 
 @dataclass(frozen=True)
 class Training:
-    """``rows`` bounds the labelled texts that the weights are fitted on (a random sample); frequencies use all."""
+    """``rows`` bounds the different texts of each language that the weights are fitted on; frequencies use all texts."""
 
-    rows: int = 4000
+    rows: int = 1000
     passes: int = 3
     alpha: float = 1.0
     beta: float = 1.0
@@ -156,6 +156,20 @@ def _ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], n_labels: int, t: Trai
     return learned[:-1], learned[-1]
 
 
+def sample_per_language(usable: DataFrame, rows: int) -> DataFrame:
+    """About 1.5 times ``rows`` different texts of each language, or all if there are fewer: lang, text and draw.
+
+    Texts are drawn by their hash, below a bound set by the number of texts of
+    the language, so only counts are gathered before the drawn texts are moved.
+    """
+    draw = F.xxhash64("text", "lang")
+    share = F.least(F.lit(1.0), F.lit(1.5 * rows) / F.col("n"))
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n"))
+    # a double can't hold the largest hash, so the share is compared and not the hash
+    drawn = usable.withColumn("draw", draw).join(F.broadcast(counts.select("lang", share.alias("share"))), "lang")
+    return drawn.where(F.col("draw") / F.lit(2.0**64) + 0.5 <= F.col("share")).select("lang", "text", "draw").dropDuplicates(["lang", "draw"])
+
+
 def train(labelled: DataFrame, t: Training = Training()) -> Model:
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or language are left out."""
     usable = only(labelled, "doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -170,24 +184,27 @@ def train(labelled: DataFrame, t: Training = Training()) -> Model:
                 for i, lang in enumerate(part.column("lang").to_pylist()):
                     features, n = np.unique(of_text(found, i), return_counts=True)
                     out.append((lang, features.astype("<u4").tobytes(), (n / max(n.sum(), 1)).astype("<f4").tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["lang", "features", "shares"])
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*out)), part.column("draw")], names=["lang", "features", "shares", "draw"])
 
-    # the smallest hashes are found first, so that no text beyond the sample is moved
-    draw = F.xxhash64("doc_id", "lang")
-    last = usable.select(draw.alias("draw")).orderBy("draw").limit(t.rows).agg(F.max("draw")).first()[0]
-    sample = usable.where(draw <= F.lit(last)).limit(t.rows)
-    found = sample.mapInArrow(run, "lang string, features binary, shares binary").toPandas()
+    found = sample_per_language(usable, t.rows).mapInArrow(run, "lang string, features binary, shares binary, draw long").toPandas()
+    found = found.sort_values(["lang", "draw"]).groupby("lang").head(t.rows)
     languages = sorted(set(found.lang))
     if not languages:
         return Model([], idf, np.zeros((BUCKETS, 0)), np.zeros(0))
     rows = []
-    for lang, features, shares in found.itertuples(index=False):
+    for lang, features, shares, _ in found.itertuples(index=False):
         at = np.frombuffer(features, "<u4").astype(np.int64)
         values = np.frombuffer(shares, "<f4") * idf[at]
         # the last feature is the bias
         rows.append((np.append(at, BUCKETS), np.append(values, 1.0), languages.index(lang)))
     order = np.random.default_rng(5).permutation(len(rows))
-    kept_out = int(len(rows) * t.calibration_share)
+    # the same share of each language is kept out, and none of a language with very few texts
+    labels = np.array([label for _, _, label in rows])[order]
+    out = np.zeros(len(rows), bool)
+    for k in range(len(languages)):
+        at = np.flatnonzero(labels == k)
+        out[at[: int(len(at) * t.calibration_share)]] = True
+    order, kept_out = np.concatenate([order[out], order[~out]]), int(out.sum())
     weights, bias = _ftrl([rows[i] for i in order[kept_out:]], len(languages), t)
     model = Model(languages, idf, weights, bias)
     if kept_out:

@@ -27,6 +27,12 @@ def test_language_of_small_and_odd_texts(spark):
     assert {r.lang_pred for r in identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_learned(spark):
+    rows = [(i, f"{ENGLISH[i % 4]} {'abcdefghij'[i // 4 % 10] * (i // 40 + 1)}", "en") for i in range(2000)]
+    labelled = spark.createDataFrame([*rows, *[(2000 + i, t, "de") for i, t in enumerate(GERMAN)]], "doc_id long, text string, lang string")
+    assert train(labelled, LanguageTraining(rows=20)).languages == ["de", "en"]
+
+
 def test_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     out = run_language_id(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id")
