@@ -51,7 +51,7 @@ class Node:
 
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
     """The block elements of a page, parents first, and its text pieces in page order (None ends a block)."""
-    nodes, pieces, open_nodes, at, links = [Node("html", -1, "")], [], [0], 0, 0
+    nodes, pieces, open_nodes, at, links = [Node("html", -1, ""), Node("body", 0, "")], [], [0, 1], 0, 0
 
     def text(raw: str) -> None:
         if raw:
@@ -77,12 +77,14 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         else:
             pieces.append((open_nodes[-1], None))
             if closing:
-                depth = next((k for k in range(len(open_nodes) - 1, 0, -1) if nodes[open_nodes[k]].tag == tag), 0)
+                depth = next((k for k in range(len(open_nodes) - 1, 1, -1) if nodes[open_nodes[k]].tag == tag), 0)
                 if depth:
                     del open_nodes[depth:]
+            elif tag == "body":
+                nodes[1].attributes = nodes[1].attributes or match[3]
             elif tag not in _VOID and tag not in ("html", "body", "head"):
                 ended = {"p"} if tag in _ENDS_PARAGRAPH else _SIBLINGS.get(tag, ())
-                if len(open_nodes) > 1 and nodes[open_nodes[-1]].tag in ended:
+                if len(open_nodes) > 2 and nodes[open_nodes[-1]].tag in ended:
                     open_nodes.pop()
                 nodes.append(Node(tag, open_nodes[-1], match[3]))
                 open_nodes.append(len(nodes) - 1)
@@ -133,7 +135,7 @@ class TreeModel:
     def marginals(self, nodes: list[Node]) -> list[float]:
         """The probability of content for each element: messages to the root, then back down."""
         own = [[0.0, sum(self.weight.get(f, 0.0) for f in evidence(node))] for node in nodes]
-        own[0][1] = -20.0  # the root is never content
+        own[0][1] = -20.0  # the root is never content; the body may be
         up = [(0.0, 0.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
             pair = self.pairs.get(nodes[i].tag, self.unknown)
@@ -193,8 +195,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page of ``pages`` (page_id, url, html; other columns are ignored).
 
     Returns page_id, url, ``text`` and its length ``n_chars``, one row per
-    input row. A null or empty page, and one without an article, has an empty
-    text.
+    input row. A null or empty page, and one without any content, has an empty
+    text. The content may stand directly in the body.
     """
     bounded_batches(pages.sparkSession)
 

@@ -19,10 +19,23 @@ def test_invented_page_and_odd_pages(spark):
     odd = [None, "", "<", "plain", "<article>", "<article><p>&#0; a &lt;b&gt; &bogus; </article", "<div>" * 3000 + "x", "</p></div><article><p>y</article>"]
     pages = spark.createDataFrame([(i, f"u{i}", h, 0) for i, h in enumerate(odd)], "page_id long, url string, html string, text int")
     out = {r.page_id: r.text for r in extract_text(pages).collect()}
-    assert len(out) == len(odd) and out[0] == out[1] == out[4] == "" and out[7] == "y" and "<b>" in out[5]
+    assert len(out) == len(odd) and out[0] == out[1] == out[4] == "" and out[3] == "plain" and out[7] == "y" and "<b>" in out[5]
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_text_directly_in_the_body_or_an_unnamed_div():
+    # made-up pages
+    long = "The lighthouse stands on a rock far from the shore, and its keeper rows to the village once a week for bread."
+    pages = {
+        f"<body><h1>Light</h1><p>{long}</p></body>": f"Light\n{long}",
+        f"{long}<br>Visitors are welcome.": f"{long} Visitors are welcome.",
+        f"<html><body><nav><a href=x>Home</a></nav><h2>Light</h2><p>{long}</p><div class=ad>Buy tea</div><footer>Imprint</footer></body></html>": f"Light\n{long}",
+        f"<body><div><a href=x>Home</a></div><div><h1>Light</h1><p>{long}</p></div></body>": f"Light\n{long}",
+        "<body><nav><a href=x>Home</a></nav><div class=ad>Buy tea</div><footer>Imprint</footer></body>": "",
+    }
+    assert {page: main_text(page, trained()) for page in pages} == pages
+
+
 def test_all_given_pages(spark, sf001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in run_html_text(spark, sf001).collect():
