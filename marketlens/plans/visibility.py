@@ -39,7 +39,7 @@ PARTNER_LABEL = "jobs_platform_partner"
 DAY_SECONDS = 86_400
 
 
-def _month_before(day: str) -> str:
+def month_before(day: str) -> str:
     d = dt.date.fromisoformat(day)
     year, month = (d.year, d.month - 1) if d.month > 1 else (d.year - 1, 12)
     last = (dt.date(year + (month // 12), month % 12 + 1, 1) - dt.timedelta(days=1)).day
@@ -191,7 +191,7 @@ def _daily_parts(
     days_col = _days_literal(days)
     first_start, _ = _day_bounds(days[0])
     _, last_end = _day_bounds(days[-1])
-    window_start = epoch_seconds(_month_before(days[0]))
+    window_start = epoch_seconds(month_before(days[0]))
 
     # blocking rules (and their tag ids) per report day
     block = _blocking_rows(rules, first_start, last_end).select(
@@ -296,7 +296,7 @@ def _report_inputs(spark: SparkSession, source: str, day: str = REPORT_DAY):
     updates = scan_table(spark, source, "visibility_updates")
     day_start, day_end = _day_bounds(day)
     blocking = blocking_rules(rules, day_start, day_end)
-    latest = latest_job_visibility(updates, epoch_seconds(_month_before(day)), day_end)
+    latest = latest_job_visibility(updates, epoch_seconds(month_before(day)), day_end)
     return blocking, latest
 
 
@@ -326,7 +326,7 @@ def run_jobs_per_blocking_rule(spark: SparkSession, source: str) -> DataFrame:
 
 def run_partner_feeds(spark: SparkSession, source: str) -> DataFrame:
     apps = scan_table(prepare_session(spark), source, "partner_apps")
-    return partner_feeds(apps, epoch_seconds(_month_before(REPORT_DAY)), epoch_seconds(REPORT_DAY))
+    return partner_feeds(apps, epoch_seconds(month_before(REPORT_DAY)), epoch_seconds(REPORT_DAY))
 
 
 def run_partner_visibility_report(spark: SparkSession, source: str) -> DataFrame:
@@ -367,7 +367,7 @@ def _no_null_elements(col: str) -> str:
 def partner_report_sql(day: str) -> dict[str, str]:
     """DuckDB SQL of each step of the partner report for one day."""
     start, end = _day_bounds(day)
-    month_start = epoch_seconds(_month_before(day))
+    month_start = epoch_seconds(month_before(day))
     midnight = epoch_seconds(day)
     blocking = f"""
 SELECT DISTINCT rule_id, TRY_CAST(tag AS INTEGER) AS tag_id, 'nowhere' AS visibility
