@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.quality import Check, check_relationships, missing_keys, quality_report
 from marketlens.operators.relational import join_bounded
 from marketlens.session import job_dir, prepare_session
+from marketlens.sources.seeds import read_seed
 from marketlens.sources.sinks import materialize_table, materialize_view
-from marketlens.sources.tables import scan_table
+from marketlens.sources.tables import SCHEMAS, scan_table
 
 ACCEPTED_ORDER_STATUSES = ("completed", "refunded", "cancelled")
 SEGMENT_LABELS = ("high_value", "mid_value", "low_value", "no_purchase")
@@ -416,6 +418,46 @@ def build_customer_marts(spark: SparkSession, source: str, target: str) -> DataF
     return quality_report(spark, models, SHOP_CHECKS)
 
 
+SEED_TABLES = ("shop_customers", "shop_orders", "shop_order_items", "shop_products")
+
+
+def seed_schema(table: str) -> T.StructType:
+    """The declared columns that a CSV file can hold; lists, such as product tags, are left out."""
+    return T.StructType([f for f in SCHEMAS[table] if not isinstance(f.dataType, T.ArrayType)])
+
+
+def marts_from_seeds(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load the four shop tables from CSV seeds in ``folder``, build both marts and
+    return their rows in one table.
+
+    Raw tables and marts are stored under ``target``, replacing earlier builds.
+    Storing the raw tables parses every value once, so a malformed one stops
+    the job also in columns that no mart uses.
+    """
+    customers, orders, items, products = [
+        materialize_table(read_seed(spark, f"{folder}/{t}", seed_schema(t)), f"{target}/{t}") for t in SEED_TABLES
+    ]
+    orders, items = stage_orders(orders), stage_order_items(items)
+    customer_mart = customer_analytics_mart(stage_customers(customers), orders, items)
+    product_mart = product_performance_mart(stage_products(products), items, orders)
+    return mart_rows(
+        materialize_table(customer_mart, f"{target}/mart_customer_analytics"), materialize_table(product_mart, f"{target}/mart_product_performance")
+    )
+
+
+def mart_rows(customer_mart: DataFrame, product_mart: DataFrame) -> DataFrame:
+    """Both marts below each other: name, category, completed orders and revenue of every customer and product."""
+    columns = {"customer": ("customer_id", "customer_name", "customer_segment", "lifetime_revenue"), "product": ("product_id", "product_name", "category", "gross_revenue")}
+    parts = [
+        mart.select(
+            F.lit(kind).alias("mart"), F.col(key).alias("id"), F.col(name).alias("name"), F.col(category).alias("category"),
+            "completed_orders", F.col(revenue).cast("decimal(38,2)").alias("revenue"),
+        )
+        for mart, (kind, (key, name, category, revenue)) in zip((customer_mart, product_mart), columns.items())
+    ]
+    return parts[0].union(parts[1])
+
+
 def run_build_customer_marts(spark: SparkSession, source: str) -> DataFrame:
     return build_customer_marts(spark, source, job_dir(spark, "customer_marts", source))
 
