@@ -1,5 +1,7 @@
 """Language and toxicity models: accuracy on documents that were held out, and odd rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,24 @@ def test_toxicity_of_small_and_odd_texts(spark):
     assert {r.predicted for r in score_toxicity(asked, untrained).collect()} == {0}
 
 
+def test_abuse_made_of_ordinary_words(spark):
+    """No word of the made-up abuse is rare in harmless texts; only their order tells."""
+    draw = random.Random(5)
+    abuse = "nobody wants your kind around here"
+    vocabulary = abuse.split() + "the house is old and a river runs by it while children play with their dog".split()
+    texts = []
+    for i in range(900):
+        words = draw.choices(vocabulary, k=draw.randrange(20, 60))
+        if i % 3 == 0:
+            words.insert(draw.randrange(len(words)), abuse)
+        texts.append((i, " ".join(words), int(i % 3 == 0)))
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = train_toxicity(rows.where("doc_id < 600"), rows)
+    out = score_toxicity(rows.where("doc_id >= 600"), model).toPandas()
+    toxic = out.doc_id % 3 == 0
+    assert out.predicted[toxic].mean() > 0.8 and out.predicted[~toxic].mean() < 0.1
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     out = run_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
