@@ -40,7 +40,8 @@ class Similarity:
     percent: int = 80
 
 
-_ORDER_BITS = 20
+#: n-grams are counted in so many hashed slots, as a power of two, and handed over in blocks of slots
+_ORDER_BITS, _BLOCK = 22, 1 << 15
 #: words of the parity sketches: a short one that travels with every entry, and a long one for whole pairs
 _SKETCH, _LONG_SKETCH = 16, 64
 #: pairs (16 bytes each) that may be sent to every task; more are joined by a shuffle
@@ -59,26 +60,41 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def common_ngrams(docs: DataFrame, how: Similarity) -> np.ndarray:
-    """How common n-grams are, as the rounded logarithm of a count per hashed slot.
+    """How common n-grams are in the whole corpus: a level on a logarithmic scale per hashed slot.
 
-    A task reports the slots that stand out from its average. These hold the
-    passages that many documents share; all others tie as rare.
+    Every task counts all slots and hands its counts over in blocks. The blocks
+    are added up one by one where they arrive, so no count is dropped, however
+    many tasks an n-gram is spread over.
     """
-    slots = 1 << _ORDER_BITS
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting, held = np.zeros(1 << _ORDER_BITS, np.uint32), [], 0
         for batch in batches:
             for part in slices(batch, "text"):
-                grams = np.concatenate([*ngram_sets(part.column("text"), how.words)])
-                counts += np.bincount((grams >> np.uint64(64 - _ORDER_BITS)).astype(np.int64), minlength=slots)
-        usual = counts.mean()
-        out = np.flatnonzero(counts > max(2, usual + 5 * usual**0.5))
-        yield pa.RecordBatch.from_arrays([pa.array(out), pa.array(counts[out])], names=["slot", "n"])
-
-    found = only(docs, "text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    levels = np.zeros(slots, np.uint8)
-    levels[found.slot.to_numpy(np.int64)] = np.log2(found.n.to_numpy(np.float64)).astype(np.uint8) + 1
+                for grams in ngram_sets(part.column("text"), how.words):
+                    waiting.append((grams >> np.uint64(64 - _ORDER_BITS)).astype(np.int64))
+                    held += len(grams)
+                if held > len(counts):
+                    counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
+                    waiting, held = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
+        blocks = np.minimum(counts, 65_535).astype("<u2").reshape(-1, _BLOCK)
+        for i in np.flatnonzero(blocks.any(axis=1)).tolist():
+            yield pa.RecordBatch.from_pydict({"block": [i], "counts": [blocks[i].tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
+                sums[i] = sums.get(i, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
+        for i, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": [i], "levels": [np.rint(4 * np.log2(total + 1)).astype(np.uint8).tobytes()]})
+
+    counted = only(docs, "text").mapInArrow(count, "block long, counts binary").repartition("block")
+    levels = np.zeros((1 << _ORDER_BITS) // _BLOCK * _BLOCK, np.uint8)
+    for row in counted.mapInArrow(add, "block long, levels binary").collect():
+        levels[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frombuffer(row.levels, np.uint8)
     return levels
 
 
