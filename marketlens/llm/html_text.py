@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from importlib.resources import files
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.textbytes import bounded_batches, only, slices
 from marketlens.sources.tables import scan_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+_QUOTE_OR_END = re.compile(r"[>\"']")
 _ATTRIBUTES = re.compile(r"""(?:^|[\s"'])(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKENS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -49,9 +50,46 @@ class Node:
         self.text_size = self.link_size = 0
 
 
+class Scanner:
+    """Finds the markup of a page from left to right, so that even broken pages take time in proportion to their length."""
+
+    def __init__(self, page: str):
+        self.page, self.at, self.quotes = page, 0, True
+
+    def _tag_end(self, at: int) -> int:
+        """Where the tag's last character stands; an end within quotes is none. Quotes that leave a tag without an end
+        are not heeded from there on."""
+        start = at
+        while self.quotes:
+            found = _QUOTE_OR_END.search(self.page, at)
+            if found and found[0] == ">":
+                return found.start()
+            at = self.page.find(found[0], found.end()) + 1 if found else 0
+            self.quotes = at > 0
+        return self.page.find(">", start)
+
+    def next(self) -> tuple[str, str, str, str] | None:
+        """The text before the next markup, then '/' for an end tag, the name and the attributes; no name for other markup."""
+        found, start = _MARKUP.search(self.page, self.at), self.at
+        while found:
+            if found[0] == "<!--":
+                end = self.page.find("-->", found.end())
+                self.at = end + 3 if end >= 0 else len(self.page)
+                return self.page[start : found.start()], "", "", ""
+            end = self._tag_end(found.end()) if found[2] else self.page.find(">", found.end())
+            if end >= 0:
+                self.at = end + 1
+                return self.page[start : found.start()], found[1] or "", (found[2] or "").lower(), self.page[found.end() : end]
+            # nothing but a comment can follow
+            at = self.page.find("<!--", found.end())
+            found = _MARKUP.search(self.page, at) if at >= 0 else None
+        return None
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
     """The block elements of a page, parents first, and its text pieces in page order (None ends a block)."""
-    nodes, pieces, open_nodes, at, links = [Node("html", -1, ""), Node("body", 0, "")], [], [0, 1], 0, 0
+    nodes, pieces, open_nodes, links = [Node("html", -1, ""), Node("body", 0, "")], [], [0, 1], 0
+    scanner, open_tags = Scanner(page), Counter()
 
     def text(raw: str) -> None:
         if raw:
@@ -61,15 +99,14 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
             nodes[open_nodes[-1]].text_size += size
             nodes[open_nodes[-1]].link_size += size if links else 0
 
-    while match := _MARKUP.search(page, at):
-        text(page[at : match.start()])
-        at = match.end()
-        if match[2] is None:
+    while found := scanner.next():
+        before, closing, tag, attributes = found
+        text(before)
+        if not tag:
             continue
-        tag, closing = match[2].lower(), match[1] == "/"
         if tag in _RAW and not closing:
-            end = _RAW_ENDS[tag].search(page, at)
-            at = end.end() if end else len(page)
+            end = _RAW_ENDS[tag].search(page, scanner.at)
+            scanner.at = end.end() if end else len(page)
         elif tag == "br":
             pieces.append((open_nodes[-1], " "))
         elif tag in _INLINE:
@@ -77,18 +114,21 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         else:
             pieces.append((open_nodes[-1], None))
             if closing:
-                depth = next((k for k in range(len(open_nodes) - 1, 1, -1) if nodes[open_nodes[k]].tag == tag), 0)
-                if depth:
-                    del open_nodes[depth:]
+                while open_tags[tag]:
+                    ended = nodes[open_nodes.pop()].tag
+                    open_tags[ended] -= 1
+                    if ended == tag:
+                        break
             elif tag == "body":
-                nodes[1].attributes = nodes[1].attributes or match[3]
+                nodes[1].attributes = nodes[1].attributes or attributes
             elif tag not in _VOID and tag not in ("html", "body", "head"):
                 ended = {"p"} if tag in _ENDS_PARAGRAPH else _SIBLINGS.get(tag, ())
                 if len(open_nodes) > 2 and nodes[open_nodes[-1]].tag in ended:
-                    open_nodes.pop()
-                nodes.append(Node(tag, open_nodes[-1], match[3]))
+                    open_tags[nodes[open_nodes.pop()].tag] -= 1
+                nodes.append(Node(tag, open_nodes[-1], attributes))
                 open_nodes.append(len(nodes) - 1)
-    text(page[at:])
+                open_tags[tag] += 1
+    text(page[scanner.at :])
     return nodes, pieces
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 from marketlens.llm.html_text import extract_text, main_text, run_html_text, trained
 
@@ -44,3 +45,11 @@ def test_all_given_pages(spark, sf001):
         lines = [" ".join(html.unescape(re.sub(r"<[^>]*>", "", b)).split()) for b in blocks]
         assert r.text == "\n".join(line for line in lines if line), r.page_id
         assert r.n_chars == len(r.text)
+
+
+def test_long_broken_pages_take_time_in_proportion():
+    # megabytes of tags without an end, end tags of nothing, open elements and quotes; each took minutes to hours when every tag was searched for anew
+    start = time.monotonic()
+    for page in ("a <b " * 600_000, "<div>" * 60_000 + "</span2>" * 60_000, "<p '\">" * 300_000, '<b "' * 500_001 + ">", "<!-- x" * 300_000, "<i '>\"" * 200_000):
+        main_text(page + "<p>end", trained())
+    assert time.monotonic() - start < 60
