@@ -25,12 +25,14 @@ from marketlens.sources.tables import scan_table
 
 ALLOW_RULES = ("org/", "com/fr/")
 BLOCK_RULES = ("example.org/es/", "example.org/en/1", "com/de/")
-#: words of a host's labels that mark adverts, adult pages, gambling, and link farms or other spam
+#: words of a host's labels that mark adverts, adult pages, gambling, link farms or other spam by themselves
 HOST_MARKS = (
-    "ad", "ads", "adserver", "advert", "adverts", "advertising", "banner", "banners", "popup", "popups",
-    "adult", "escort", "escorts", "porn", "porno", "sex", "xxx",
-    "bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots",
-    "linkfarm", "pills", "spam", "viagra",
+    "adserver", "advertising", "casino", "casinos", "escorts", "gambling", "linkfarm", "porn", "porno", "spam", "viagra", "xxx",
+)
+#: words with harmless uses as well; two of them in one label mark it
+HOST_HINTS = (
+    "ad", "ads", "adult", "advert", "adverts", "banner", "banners", "bet", "bets", "betting", "cheap", "click", "escort", "farm", "free",
+    "jackpot", "link", "links", "pills", "poker", "popup", "popups", "roulette", "sex", "slots", "track", "tracker", "tracking", "win", "x",
 )
 
 #: largest filter that is sent to the tasks; longer lists are looked up by a shuffled join instead
@@ -50,10 +52,16 @@ def marked_hosts(hosts: DataFrame) -> DataFrame:
     """The distinct hosts (key) to block among ``hosts`` (host), each from its first marked label on.
 
     A label is marked if one of its words, parted by hyphens, is in
-    ``HOST_MARKS``. Its subdomains are covered by the same key.
+    ``HOST_MARKS``, or two are in ``HOST_HINTS``. The last label is the ending
+    of a country or kind and never marked. Subdomains are covered by the same key.
     """
-    marked = rf"(?s)(?:^|\.)((?:[^.]*-)?(?:{'|'.join(HOST_MARKS)})(?:-[^.]*)?(?:\..*)?)$"
-    return only(hosts, "host").distinct().select(F.regexp_extract("host", marked, 1).alias("key")).where("key != ''").distinct()
+    labels = F.split("host", r"\.")
+    among = lambda words, known: F.size(F.array_intersect(words, F.array(*map(F.lit, known))))
+    marked = lambda words: 2 * among(words, HOST_MARKS) + among(words, HOST_HINTS) >= 2
+    first = F.array_position(F.transform(labels, lambda label: marked(F.split(label, "-"))), True)
+    found = only(hosts, "host").distinct().select("host", labels.alias("labels"), first.alias("first"))
+    key = F.array_join(F.slice("labels", F.col("first").cast("int"), F.size("labels")), ".")
+    return found.where((F.col("first") > 0) & (F.col("first") < F.size("labels"))).select(key.alias("key")).distinct()
 
 
 def lookup_keys(host: Column, path: Column, path_lengths: Iterable[int]) -> Column:

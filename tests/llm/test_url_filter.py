@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marketlens.llm.url_filter import ALLOW_RULES, BLOCK_RULES, HOST_MARKS, build_cascade, judge_urls, run_url_filter
+from marketlens.llm.url_filter import ALLOW_RULES, BLOCK_RULES, HOST_HINTS, HOST_MARKS, build_cascade, judge_urls, run_url_filter
 
 URLS = [
     None, "", "no scheme.org/x", "http://", "http://Example.ORG/en/12?x", "https://a.b.example.org/es/", "http://x.com/de", "http://x.com/de/",
@@ -27,7 +27,8 @@ def expected(url):
         for h, p in [(rule[: rule.index("/")], rule[rule.index("/") :])]
         if (host == h or host.endswith("." + h)) and path.startswith(p)
     ]
-    listed = any(word in HOST_MARKS for label in host.split(".") for word in label.split("-"))
+    words = [set(label.split("-")) for label in host.split(".")[:-1]]
+    listed = any(w & set(HOST_MARKS) or len(w & set(HOST_HINTS)) > 1 for w in words)
     _, rule, verdict = max(fits, default=(0, None, "block" if listed else "allow"))
     return host, path, rule, verdict
 
@@ -50,6 +51,12 @@ def test_hosts_are_blocked_under_any_ending(spark):
     assert [r.host for r in judge_urls(pages, blocked_hosts=given).collect() if r.verdict == "block"] == ["harbour.example.com"]
 
 
+def test_harmless_hosts_with_marked_words_are_allowed(spark):
+    hosts = ["www.visitandorra.ad", "www.ad.nl", "adult-education.gov.uk", "x.com", "free-tibet.example", "sex-education.school", "ads-track.ad"]
+    pages = spark.createDataFrame([(i, f"http://{h}/a") for i, h in enumerate(hosts)], "page_id long, url string")
+    assert [r.host for r in judge_urls(pages).collect() if r.verdict == "block"] == ["ads-track.ad"]
+
+
 def test_all_pages(spark, odd):
     urls = {r.page_id: r.url for r in spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "url").collect()}
     rows = run_url_filter(spark, odd).collect()
