@@ -80,8 +80,83 @@ def distinct_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def batch_literal(batch_id: int):
-    return F.lit(batch_id).cast("bigint")
+# --- tables whose partitions are replaced safely ---------------------------------------
+#
+# Each partition has two slots. A new version is written to the one that is not
+# in use, and a row in the table's register then switches to it. A job that fails
+# in between leaves the version in use as it was, and its next run writes the
+# other slot again.
+
+_REGISTER_SCHEMA = "part string, slot int, turn bigint"
+
+
+def _in_use(spark: SparkSession, table: str) -> dict[str, tuple[int, int]]:
+    """Slot in use and number of the last switch for every partition value (as text, NULL as '')."""
+    register = read_partitions(spark, f"{table}-register", _REGISTER_SCHEMA)
+    rows = register.groupBy("part").agg(F.max(F.struct("turn", "slot")).alias("last")).select("part", "last.*").collect()
+    return {r.part: (r.slot, r.turn) for r in rows}
+
+
+def _part(partition_col: str):
+    return F.coalesce(F.col(partition_col).cast("string"), F.lit(""))
+
+
+def read_current(spark: SparkSession, table: str, schema: str, partition_col: str, where=None) -> DataFrame:
+    """The versions in use of a table written by ``replace_partitions``; empty if there is none yet."""
+    slots = {part: slot for part, (slot, _) in _in_use(spark, table).items()}
+    if not slots:
+        return spark.createDataFrame([], schema)
+    of_part = F.create_map(*[F.lit(x) for pair in slots.items() for x in pair])
+    df = read_partitions(spark, table, f"{schema}, slot int", where)
+    return df.where(F.col("slot") == F.try_element_at(of_part, _part(partition_col))).drop("slot")
+
+
+def replace_partitions(df: DataFrame, table: str, partition_col: str, touched: list) -> None:
+    """Replace the partitions ``touched`` by the rows of ``df``, which may be read from the same table.
+
+    Files are sized by what is written: a large partition goes to several
+    tasks, and small ones share a task.
+    """
+    spark = df.sparkSession
+    before = _in_use(spark, table)
+    parts = ["" if v is None else str(v) for v in touched]
+    following = {p: (1 - before[p][0], before[p][1] + 1) if p in before else (0, 0) for p in parts}
+    slot = F.try_element_at(F.create_map(*[F.lit(x) for p, (free, _) in following.items() for x in (p, free)]), _part(partition_col))
+    overwrite_partitions(df.withColumn("slot", slot).hint("rebalance", partition_col), table, [partition_col, "slot"])
+    switches = spark.createDataFrame([(p, *state) for p, state in following.items()], _REGISTER_SCHEMA)
+    switches.coalesce(1).write.mode("append").parquet(f"{table}-register")
+
+
+# --- inputs that were replaced ---------------------------------------------------------
+
+_FILES_SCHEMA = "path string, length bigint, modificationTime timestamp, run bigint, generation bigint"
+
+
+def state_folder(spark: SparkSession, base: str, inputs: str) -> str:
+    """The folder under ``base`` for state built from the files at ``inputs``.
+
+    The files of every run are listed there, with size and time. As long as
+    files are only added, the state goes on in the same folder. When one that
+    was read is changed or gone, what was summed up from it can't be taken
+    back, so a new folder begins.
+    """
+    columns = ["path", "length", "modificationTime"]
+    now = spark.read.format("binaryFile").load(inputs).select(*columns)
+    listed = read_partitions(spark, f"{base}/inputs", _FILES_SCHEMA)
+    run, generation = listed.agg(F.max("run"), F.max("generation")).first()
+    if run is None:
+        run, generation = -1, 0
+    elif not listed.where(F.col("run") == run).join(now, columns, "left_anti").isEmpty():
+        generation += 1
+    known = now.withColumns({"run": F.lit(run + 1).cast("bigint"), "generation": F.lit(generation).cast("bigint")})
+    known.write.mode("append").parquet(f"{base}/inputs")
+    return f"{base}/state-{generation}"
+
+
+def among(partition_col: str, values: list):
+    """Whether the column holds one of the values, NULL included."""
+    found = F.col(partition_col).isin([v for v in values if v is not None])
+    return found | F.col(partition_col).isNull() if None in values else found
 
 
 def merge_into_partitions(
@@ -107,7 +182,7 @@ def merge_into_partitions(
     touched = distinct_values(partials, partition_col)
     if not touched:
         return []
-    stored = read_partitions(spark, table, schema, F.col(partition_col).isin(touched))
+    stored = read_current(spark, table, schema, partition_col, among(partition_col, touched))
     done = {
         r[0]
         for r in stored.groupBy(partition_col).agg(F.max("last_batch").alias("_b"))
@@ -115,12 +190,10 @@ def merge_into_partitions(
     }
     todo = [v for v in touched if v not in done]
     if todo:
-        keep = F.col(partition_col).isin(todo)
+        keep = among(partition_col, todo)
         rows = stored.where(keep).drop("last_batch").unionByName(partials.where(keep))
         merged = rows.groupBy(partition_col, *keys).agg(*[F.sum(c).alias(c) for c in sums])
         merged = merged.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-        # materialise before replacing the partitions it was read from
-        merged = merged.checkpoint(eager=True)
         order = [f.split()[0] for f in schema.split(",")]
-        overwrite_partitions(merged.select(*order).repartition(partition_col), table, [partition_col])
+        replace_partitions(merged.select(*order), table, partition_col, todo)
     return touched

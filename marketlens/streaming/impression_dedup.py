@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import job_dir, prepare_session, work_dir
-from marketlens.sources.tables import SCHEMAS
+from marketlens.sources.tables import SCHEMAS, table_path
 from marketlens.streaming.common import (
     distinct_values,
     overwrite_partitions,
     read_partitions,
     read_table_stream,
     run_available,
+    state_folder,
 )
 
 COLUMNS = [f.name for f in SCHEMAS["impressions"].fields]
@@ -98,7 +99,8 @@ def stream_dedup(spark: SparkSession, folder: str, base: str, glob: str | None =
 
 
 def run_impression_ingest_dedup(spark: SparkSession, source: str) -> DataFrame:
-    return stream_dedup(spark, source, job_dir(spark, "impression_ingest_dedup", source, "2"))
+    base = job_dir(spark, "impression_ingest_dedup", source, "3")
+    return stream_dedup(spark, source, state_folder(spark, base, table_path(source, "impressions")))
 
 
 # DuckDB SQL of the returned counts: distinct rows per date and device.

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ratio_rounded
 from marketlens.plans.revenue import revenue_by_occupation
 from marketlens.session import job_dir, prepare_session, work_dir
+from marketlens.sources.tables import table_path
 from marketlens.streaming.common import (
+    among,
     merge_into_partitions,
-    overwrite_partitions,
+    read_current,
     read_table_stream,
+    replace_partitions,
     run_available,
+    state_folder,
 )
 
 LEDGER_SCHEMA = (
@@ -57,11 +61,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger:
     )
     if not weeks:
         return
-    touched = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("week").isin(weeks))
+    touched = read_current(spark, ledger, LEDGER_SCHEMA, "week", among("week", weeks))
     rows = weeks_from_ledger(touched).select(
         "occupation", "country", "revenue_cents", "job_count", "revenue_per_job", "week"
     )
-    overwrite_partitions(rows.repartition("week"), report, ["week"])
+    replace_partitions(rows, report, "week", weeks)
 
 
 def stream_revenue(spark: SparkSession, folder: str, base: str, glob: str | None = None,
@@ -71,11 +75,12 @@ def stream_revenue(spark: SparkSession, folder: str, base: str, glob: str | None
     ledger, report = f"{base}/ledger", f"{base}/weekly"
     stream = read_table_stream(spark, folder, "job_revenue_daily", glob, max_files_per_trigger)
     run_available(stream, lambda df, bid: process_batch(spark, df, bid, ledger, report), f"{base}/checkpoint")
-    return spark.read.schema(REPORT_SCHEMA).parquet(report).select(
+    return read_current(spark, report, REPORT_SCHEMA, "week").select(
         "week", "occupation", "country", "revenue_cents", "job_count", "revenue_per_job"
     )
 
 
 def run_revenue_per_job_incremental(spark: SparkSession, source: str) -> DataFrame:
-    # layout 3: ledger merged per week with the last merged batch
-    return stream_revenue(spark, source, job_dir(spark, "revenue_per_job_incremental", source, "3"))
+    # layout 4: ledger merged per week, two slots each
+    base = job_dir(spark, "revenue_per_job_incremental", source, "4")
+    return stream_revenue(spark, source, state_folder(spark, base, table_path(source, "job_revenue_daily")))

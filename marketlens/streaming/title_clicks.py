@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import job_dir, prepare_session, work_dir
-from marketlens.streaming.common import merge_into_partitions, read_table_stream, run_available
+from marketlens.sources.tables import table_path
+from marketlens.streaming.common import merge_into_partitions, read_current, read_table_stream, run_available, state_folder
 
 TABLE_SCHEMA = (
     "date date, title_id bigint, device string, impressions bigint, clicks bigint, last_batch bigint, month date"
@@ -48,14 +49,15 @@ def stream_title_clicks(spark: SparkSession, folder: str, base: str, glob: str |
     table = f"{base}/daily"
     stream = read_table_stream(spark, folder, "impressions", glob, max_files_per_trigger)
     run_available(stream, lambda df, bid: process_batch(spark, df, bid, table), f"{base}/checkpoint")
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(
+    return read_current(spark, table, TABLE_SCHEMA, "month").select(
         "date", "title_id", "device", "impressions", "clicks"
     )
 
 
 def run_title_clicks_stream(spark: SparkSession, source: str) -> DataFrame:
-    # layout 3: one merged daily table partitioned by month, with the last merged batch
-    return stream_title_clicks(spark, source, job_dir(spark, "title_clicks_stream", source, "3"))
+    # layout 4: one merged daily table partitioned by month, two slots each
+    base = job_dir(spark, "title_clicks_stream", source, "4")
+    return stream_title_clicks(spark, source, state_folder(spark, base, table_path(source, "impressions")))
 
 
 # DuckDB SQL of the final daily table: the same aggregate over the whole table read at once.

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import job_dir, prepare_session, work_dir
-from marketlens.sources.tables import scan_table
+from marketlens.sources.tables import CATALOG_PREFIX, scan_table, table_path
 from marketlens.streaming.common import (
     distinct_values,
-    overwrite_partitions,
-    read_partitions,
+    read_current,
     read_table_stream,
+    replace_partitions,
     run_available,
+    state_folder,
 )
 
 BUCKETS = 64
@@ -82,19 +83,16 @@ def merge_batch(spark: SparkSession, state_path: str, updates: DataFrame, batch_
     if not buckets:
         return
     summary = summarize_batch(updates, batch_id)
-    stored = read_partitions(spark, state_path, STATE_SCHEMA, F.col("bucket").isin(buckets))
+    stored = read_current(spark, state_path, STATE_SCHEMA, "bucket", F.col("bucket").isin(buckets))
     # a batch merged again replaces its own earlier count, also when it has grown
     stored = stored.withColumn("ties", F.filter("ties", lambda t: t["batch"] != batch_id))
     merged = combine_states(stored.unionByName(summary))
-    # materialise in the shared checkpoint folder, so the buckets being read can be overwritten
-    merged = merged.checkpoint(eager=True)
-    # one task per touched bucket: a bucket holds 1/BUCKETS of the state
-    overwrite_partitions(merged.repartition(len(buckets), "bucket"), state_path, ["bucket"])
+    replace_partitions(merged, state_path, "bucket", buckets)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The state as one row per job with its tie count and newest payload."""
-    state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
+    state = read_current(spark, state_path, STATE_SCHEMA, "bucket")
     return state.select(
         "job_id",
         "last_unixtime",
@@ -127,18 +125,20 @@ def stream_state(spark: SparkSession, folder: str, state_path: str, checkpoint:
     return read_state(spark, state_path)
 
 
-STATE_LAYOUT = f"2-buckets{BUCKETS}"
+STATE_LAYOUT = f"3-buckets{BUCKETS}"
 
 
 def run_job_visibility_state_upsert(spark: SparkSession, source: str) -> DataFrame:
     # batch ids depend on the batch length, so it is part of the state's layout
     layout = f"{STATE_LAYOUT}-batch{BATCH_SECONDS}"
-    state = f"{job_dir(spark, 'job_visibility_state', source, layout)}/state"
-    return upsert_in_batches(spark, scan_table(prepare_session(spark), source, "visibility_updates"), state)
+    base = job_dir(spark, "job_visibility_state", source, layout)
+    if not source.startswith(CATALOG_PREFIX):
+        base = state_folder(spark, base, table_path(source, "visibility_updates"))
+    return upsert_in_batches(spark, scan_table(prepare_session(spark), source, "visibility_updates"), f"{base}/state")
 
 
 def run_job_visibility_stream(spark: SparkSession, source: str) -> DataFrame:
-    base = job_dir(spark, "job_visibility_stream", source, STATE_LAYOUT)
+    base = state_folder(spark, job_dir(spark, "job_visibility_stream", source, STATE_LAYOUT), table_path(source, "visibility_updates"))
     return stream_state(spark, source, f"{base}/state", f"{base}/checkpoint")
 
 

@@ -2,12 +2,14 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import revenue
-from marketlens.session import job_dir
+from marketlens.session import RUN_SETTING, job_dir
 from marketlens.sources.tables import scan_table
-from marketlens.streaming import impression_dedup, revenue_incremental, title_clicks, visibility_state
+from marketlens.streaming import common, impression_dedup, revenue_incremental, title_clicks, visibility_state
+from marketlens.streaming.common import read_current
 from oracle import assert_same, duck
 
 TITLE_CLICKS_SQL = title_clicks.DAILY_TITLE_CLICKS_SQL
@@ -155,7 +157,7 @@ def test_replayed_batches_are_not_counted_twice(spark, odd, scratch):
     title_clicks.process_batch(spark, imp.where("device = 'desktop'"), 1, table)
     title_clicks.process_batch(spark, imp.where("device = 'desktop'"), 1, table)  # replay of the last batch
 
-    daily = spark.read.schema(title_clicks.TABLE_SCHEMA).parquet(table).select(
+    daily = read_current(spark, table, title_clicks.TABLE_SCHEMA, "month").select(
         "date", "title_id", "device", "impressions", "clicks")
     assert_same(daily, TITLE_CLICKS_SQL, odd)
     daily_rev = scan_table(spark, odd, "job_revenue_daily")
@@ -163,7 +165,7 @@ def test_replayed_batches_are_not_counted_twice(spark, odd, scratch):
     revenue_incremental.process_batch(spark, daily_rev.where("day < '2023-08-20'"), 0, ledger, report)
     revenue_incremental.process_batch(spark, daily_rev.where("day >= '2023-08-20'"), 1, ledger, report)
     revenue_incremental.process_batch(spark, daily_rev.where("day >= '2023-08-20'"), 1, ledger, report)
-    weekly = spark.read.schema(revenue_incremental.REPORT_SCHEMA).parquet(report).select(
+    weekly = read_current(spark, report, revenue_incremental.REPORT_SCHEMA, "week").select(
         "week", "occupation", "country", "revenue_cents", "job_count", "revenue_per_job")
     assert_same(weekly, revenue.REVENUE_PER_JOB_ALL_WEEKS_SQL, odd)
 
@@ -191,3 +193,41 @@ def test_remote_inputs_keep_their_job_folder_in_any_working_directory(spark, mon
     before = [job_dir(spark, "job", source) for source in ("s3a://bucket/data", "table:shop")]
     monkeypatch.chdir(scratch)
     assert [job_dir(spark, "job", source) for source in ("s3a://bucket/data", "table:shop")] == before
+
+
+def test_a_write_that_fails_halfway_loses_nothing(spark, odd, scratch, monkeypatch):
+    imp = scan_table(spark, odd, "impressions")
+    table = f"{scratch}/clicks"
+    stored = lambda: sorted(map(tuple, read_current(spark, table, title_clicks.TABLE_SCHEMA, "month").drop("last_batch").collect()), key=repr)
+    title_clicks.process_batch(spark, imp.where("device = 'mobile'"), 0, table)
+    first = stored()
+
+    def broken(df, *args):
+        write(df, *args)
+        raise OSError("the cluster went away")
+
+    write = common.overwrite_partitions
+    monkeypatch.setattr(common, "overwrite_partitions", broken)
+    with pytest.raises(OSError):
+        title_clicks.process_batch(spark, imp.where("device = 'desktop'"), 1, table)
+    assert first and stored() == first
+    monkeypatch.undo()
+    title_clicks.process_batch(spark, imp.where("device = 'desktop'"), 1, table)
+    assert_same(read_current(spark, table, title_clicks.TABLE_SCHEMA, "month").select("date", "title_id", "device", "impressions", "clicks"), TITLE_CLICKS_SQL, odd)
+
+
+def test_replaced_input_starts_new_state(spark, sf0001, scratch):
+    spark.conf.set(RUN_SETTING, os.path.basename(scratch))
+    runs = (title_clicks.run_title_clicks_stream, visibility_state.run_job_visibility_state_upsert)
+    names = ("impressions", "visibility_updates")
+    try:
+        for part in (0, 1):
+            for name in names:
+                rows = scan_table(spark, sf0001, name).where(F.abs(F.xxhash64("unixtime" if name == "visibility_updates" else "title_id") % 2) == part)
+                rows.write.mode("overwrite").parquet(f"{scratch}/in/{name}.parquet")
+            for _ in range(2):
+                clicks, state = [run(spark, f"{scratch}/in") for run in runs]
+                assert clicks.agg(F.sum("impressions")).first()[0] == spark.read.parquet(f"{scratch}/in/impressions.parquet").count()
+                assert state.count() == spark.read.parquet(f"{scratch}/in/visibility_updates.parquet").select("job_id").distinct().count()
+    finally:
+        spark.conf.unset(RUN_SETTING)
