@@ -28,11 +28,11 @@ def eligible_snapshots(
     snapshots: DataFrame,
     start: str | None = None,
     end: str | None = None,
-    feed: int = INDEXED_FEED,
+    feed: int | None = INDEXED_FEED,
     countries=SEGMENT_COUNTRIES,
 ) -> DataFrame:
-    """Snapshot rows of new (age 0), visible, non-duplicate jobs of ``feed`` with a
-    defined class count, in ``[start, end)`` of the sortable ``hour`` text.
+    """Snapshot rows of new (age 0), visible, non-duplicate jobs of ``feed`` (None:
+    of every feed, also an unknown one) with a defined class count, in ``[start, end)`` of the sortable ``hour`` text.
 
     Every comparison is exact and a NULL fails it. The country list is a
     filter on a grouping key, so it is applied to rows before aggregation.
@@ -46,9 +46,10 @@ def eligible_snapshots(
         visible
         & (F.col("dupe_status") != 1)
         & (F.col("age_days") == 0)
-        & (F.col("feed_id") == feed)
         & (F.col("classes_defined") >= 0)
     )
+    if feed is not None:
+        cond = cond & (F.col("feed_id") == feed)
     if countries is not None:
         cond = cond & F.col("country").isin(list(countries))
     return rows.where(cond).withColumn("day", F.try_to_date(F.substring("hour", 1, 10), "yyyy-MM-dd"))
@@ -105,6 +106,22 @@ def attach_rate_avg_over_jobs(snapshots: DataFrame, start=REPORT_DAY_START, end=
     )
 
 
+def attach_rate_by_feed_type(snapshots: DataFrame, start=REPORT_DAY_START, end=REPORT_DAY_END) -> DataFrame:
+    """Per (day, country, occupation, feed_type) over all feeds: the jobs with a rate and the mean of their rates.
+
+    A job's rate is the unrounded sum of its terms within the group, so a job
+    seen under two feed types has a rate in each. Groups without any are left out.
+    """
+    rows = occupations_with_one_underscore(eligible_snapshots(snapshots, start, end, feed=None))
+    keys = ["day", "country", "occupation", "feed_type"]
+    per_job = rows.groupBy(*keys, "job_id").agg(F.sum(_rate_term()).alias("rate")).where("rate IS NOT NULL")
+    return per_job.groupBy(*keys).agg(F.count("rate").alias("jobs"), F.avg("rate").alias("attach_rate"))
+
+
+def run_attach_rate_by_feed_type(spark: SparkSession, source: str) -> DataFrame:
+    return attach_rate_by_feed_type(scan_table(prepare_session(spark), source, "job_snapshots"))
+
+
 def run_segment_attach_rate(spark: SparkSession, source: str) -> DataFrame:
     return segment_attach_rate(scan_table(prepare_session(spark), source, "job_snapshots"))
 
@@ -166,3 +183,19 @@ FROM (
 )
 GROUP BY 1, 2, 3
 """
+
+ATTACH_RATE_BY_FEED_TYPE_SQL = f"""
+WITH rows AS (
+  SELECT CAST(hour[1:10] AS DATE) AS day, country, unnest(occupations) AS occupation, feed_type, job_id,
+         CASE WHEN classes_defined <> 0 THEN CAST(classes_attached AS DOUBLE) / classes_defined END AS term
+  FROM job_snapshots
+  WHERE hour >= '2023-08-21 00:00:00' AND hour < '2023-08-22 00:00:00' AND dupe_status <> 1 AND age_days = 0 AND classes_defined >= 0
+    AND (visibility_level IN ('jobalert', 'organic') OR (visibility_level = 'sponsored' AND sponsored_status = 'spon_active'))
+    AND country IN {SEGMENT_COUNTRIES}
+),
+jobs AS (
+  SELECT day, country, occupation, feed_type, job_id, sum(term) AS rate FROM rows
+  WHERE length(occupation) - length(replace(occupation, '_', '')) <= 1 GROUP BY ALL HAVING sum(term) IS NOT NULL
+)
+SELECT day, country, occupation, feed_type, count(*) AS jobs, avg(rate) AS attach_rate FROM jobs GROUP BY ALL
+"""

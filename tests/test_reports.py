@@ -11,6 +11,7 @@ CASES = [
     ("attach_rate_daily_series", attach_rate.run_attach_rate_daily_series, attach_rate.ATTACH_RATE_ALL_DAYS_SQL),
     ("single_occupation_attach_rate", attach_rate.run_single_occupation_attach_rate,
      attach_rate.SINGLE_OCCUPATION_ATTACH_RATE_SQL),
+    ("attach_rate_by_feed_type", attach_rate.run_attach_rate_by_feed_type, attach_rate.ATTACH_RATE_BY_FEED_TYPE_SQL),
     ("attach_rate_avg_over_jobs", attach_rate.run_attach_rate_avg_over_jobs, attach_rate.ATTACH_RATE_MEAN_OVER_JOBS_SQL),
     ("occupation_engagement_long", engagement.run_occupation_engagement_long, engagement.ENGAGEMENT_NL_ASSISTANTS_SQL),
     ("occupation_engagement_all", engagement.run_occupation_engagement_all, engagement.ENGAGEMENT_ALL_SQL),
