@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, which have no language."""
+    """Drop documents in none of the languages that the corpus names, and those without text or letters."""
     return language.in_known_language(docs, language.train(docs))
 
 

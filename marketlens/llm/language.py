@@ -6,6 +6,11 @@ value is its share of the text times its inverse document frequency, counted
 over all labelled texts. The weights are learned with follow-the-regularised-
 leader steps under elastic-net penalties, so most of them stay zero; a
 temperature fitted on texts kept out of the training calibrates the scores.
+
+The scores of a text over all learned languages add up to one, so a text in none of
+them gets a high score too. What tells it apart is its evidence: the weights of
+its n-grams, without the bias, add up to little for every language. It is judged
+passage by passage, as passages in different languages weaken each other.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from marketlens.sources.tables import scan_table
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
+#: letters of the passages that a text is judged by, at least; shorter texts are one passage
+PASSAGE = 200
 _ODD = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 
 
@@ -40,6 +47,10 @@ class Training:
     l1: float = 0.02
     l2: float = 0.01
     calibration_share: float = 0.2
+    #: a passage is in a language from this share of the evidence that the language's texts have in the median
+    evidence_share: float = 0.25
+    #: but no more than this share of the language's own texts may fall short
+    short_share: float = 0.05
 
 
 @lru_cache(maxsize=1)
@@ -113,11 +124,11 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 class Model:
-    """Weights (feature by language), bias and temperature."""
+    """Weights (feature by language), bias, temperature, and the least evidence of a passage in each language."""
 
     def __init__(self, languages: list[str], idf: np.ndarray, weights: np.ndarray, bias: np.ndarray, temperature: float = 1.0):
         self.languages, self.idf, self.bias, self.temperature = languages, idf, bias, temperature
-        self.weights = weights
+        self.weights, self.least_evidence = weights, np.zeros(len(languages))
         self.table = np.ascontiguousarray((weights * idf[:, None]).T)
 
     def logits(self, found: Grams, n: int) -> np.ndarray:
@@ -129,6 +140,17 @@ class Model:
                 sums[:, k] += np.bincount(owners, weights=self.table[k][features], minlength=n)
         return sums / np.maximum(total, 1)[:, None] + self.bias
 
+    def recognises(self, found: Grams, n: int) -> np.ndarray:
+        """Whether half of the passages of each text are in learned languages; always true if nothing was learned."""
+        if not np.isfinite(self.least_evidence).any():
+            return np.ones(n, bool)
+        parts = np.maximum(np.diff(found[0][1]) // PASSAGE, 1)
+        text = np.repeat(np.arange(n), parts)
+        part = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+        passages = [(features, np.append(b[text] + part * np.diff(b)[text] // parts[text], b[-1])) for features, b in found]
+        known = (self.logits(passages, len(text)) - self.bias >= self.least_evidence).any(axis=1)
+        return 2 * np.bincount(text, weights=known, minlength=n) >= parts
+
 
 def softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=-1, keepdims=True))
@@ -156,6 +178,17 @@ def _ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], n_labels: int, t: Trai
     return learned[:-1], learned[-1]
 
 
+def _least_evidence(rows: list[tuple[np.ndarray, np.ndarray, int]], weights: np.ndarray, t: Training) -> np.ndarray:
+    """Per language the evidence that tells a passage in it, from the labelled texts (features, values, label) with letters."""
+    own: list[list[float]] = [[] for _ in range(weights.shape[1])]
+    for features, values, label in rows:
+        if len(features) > 1:
+            own[label].append(float(values[:-1] @ weights[features[:-1], label]))
+    least = [min(np.median(e) * t.evidence_share, np.quantile(e, t.short_share, method="lower")) if e else np.inf for e in own]
+    # values are kept in single precision, which must not decide about the text that sets the limit
+    return np.array(least) - 1e-5
+
+
 def sample_per_language(usable: DataFrame, rows: int) -> DataFrame:
     """About 1.5 times ``rows`` different texts of each language, or all if there are fewer: lang, text and draw.
 
@@ -207,6 +240,7 @@ def train(labelled: DataFrame, t: Training = Training()) -> Model:
     order, kept_out = np.concatenate([order[out], order[~out]]), int(out.sum())
     weights, bias = _ftrl([rows[i] for i in order[kept_out:]], len(languages), t)
     model = Model(languages, idf, weights, bias)
+    model.least_evidence = _least_evidence(rows, weights, t)
     if kept_out:
         scored = np.stack([rows[i][1][:-1] @ weights[rows[i][0][:-1]] + bias for i in order[:kept_out]])
         truth = [rows[i][2] for i in order[:kept_out]]
@@ -250,17 +284,23 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a language: all but null texts and those without a letter.
+    """The rows of ``docs``, all columns, whose text is in one or more languages that the model has learned.
 
-    This also holds if nothing was learned, as in a corpus without labels.
+    Left out are null texts, texts without a letter, and texts of which more
+    than half shows too little evidence for any learned language. A model that
+    has learned nothing, or a single language and so no differences, leaves
+    out only the first two. Repeated rows are judged alike.
     """
     bounded_batches(docs.sparkSession)
 
+    def recognised(texts: pa.Array) -> np.ndarray:
+        found, n_letters = grams(texts)
+        return (n_letters > 0) & model.recognises(found, len(texts))
+
     @F.pandas_udf("boolean")
     def known(text: pd.Series) -> pd.Series:
         batch = pa.record_batch({"text": pa.array(text, pa.string())})
-        best = [_predicted(part.column("text"), model)[0] for part in slices(batch, "text")]
-        return pd.Series(np.concatenate([*best, np.zeros(0, int)]) >= 0)
+        return pd.Series(np.concatenate([*(recognised(part.column("text")) for part in slices(batch, "text")), np.zeros(0, bool)]))
 
     return docs.where(known(docs["text"]))
 
